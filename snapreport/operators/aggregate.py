@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapreport.functions.tiers import tier_measure
@@ -39,31 +39,50 @@ def grouped_sum(rows: DataFrame, keys: Sequence[str], measure: str = "current_fl
     return rows.groupBy(*keys).agg(F.sum(measure).alias(name))
 
 
-def tier_sums_through_join(
+def quoted(name: str) -> Column:
+    """A column reference for any name, including blanks, dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def sums_through_join(
     rows: DataFrame,
     master: DataFrame,
     keys: Sequence[str],
+    measures: Mapping[str, Column],
     key: str = "masterappid",
-    tiers: Mapping[str, str] = REPORT_TIERS,
-    measure: str = "current_flag",
-    tier_col: str = "sub_type",
     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """:func:`tier_sums` over the inner join of ``rows`` with ``master`` on ``key``.
+    """Per group of ``keys``, the sum of each measure over the inner join of ``rows`` and ``master``.
 
     Sums distribute over the join, so the detail rows are first summed per ``key`` and
     the detail-side ``keys``; only those partial sums meet the master table. A detail
     row matching k master rows still counts k times (each master row pairs with the
     partial sum), and a hot application is one partial row per task instead of a third
-    of all rows crossing the shuffle into one join partition.
+    of all rows crossing the shuffle into one join partition. NULL semantics carry
+    over: a partial of only NULL addends is NULL and is skipped by the final sum.
     """
     detail_keys = [k for k in keys if k in rows.columns and k != key]
-    tier_cols = list(tiers.values())
-    partial = tier_sums(
-        rows.where(F.col(key).isNotNull()), [key, *detail_keys], tiers, measure, tier_col, "total"
+    partial = (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key, *detail_keys)
+        .agg(*[F.sum(c).alias(n) for n, c in measures.items()])
     )
     dim_cols = [key] + [k for k in keys if k not in rows.columns]
     paired = join_dimension(partial, master.select(*dim_cols), key, broadcast_max_rows)
-    return paired.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in ["total", *tier_cols]]
-    )
+    return paired.groupBy(*keys).agg(*[F.sum(quoted(n)).alias(n) for n in measures])
+
+
+def tier_sums_through_join(
+    rows: DataFrame,
+    master: DataFrame,
+    keys: Sequence[str],
+    key: str = "masterappid",
+    tiers: Mapping[str, str] = REPORT_TIERS,
+    measure: str = "current_flag",
+    tier_col: str = "sub_type",
+    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """:func:`tier_sums` (``total`` plus one column per tier) over the join with ``master``."""
+    measures = {"total": F.col(measure)}
+    measures.update({name: tier_measure(v, measure, tier_col) for v, name in tiers.items()})
+    return sums_through_join(rows, master, keys, measures, key, broadcast_max_rows)

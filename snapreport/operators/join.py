@@ -32,7 +32,8 @@ def join_dimension(
     dim = dim.where(F.col(key).isNotNull())
     if broadcast_max_rows is not None and has_at_most(dim, broadcast_max_rows):
         dim = F.broadcast(dim)
-    return fact.join(dim, on=key, how="inner")
+    extra = [c for c in dim.columns if c != key]
+    return fact.join(dim, on=key, how="inner").select(*fact.columns, *extra)
 
 
 def master_tokens(master: DataFrame, key: str = "masterappid") -> DataFrame:

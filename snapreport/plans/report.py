@@ -156,3 +156,89 @@ FROM app_conn_detail
 WHERE sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial') AND weekenddate IS NOT NULL
 GROUP BY weekenddate, applicationname, masterappidshort
 """
+
+_NEWEST = "(SELECT MAX(weekenddate) FROM app_conn_detail)"
+_TIERS = "('QBO Sub', 'QBO Free', 'QBO Trial')"
+
+# Reference SQL: the detail table as stored.
+SCAN_TABLE_SQL = """
+SELECT applicationname, masterappidshort, masterappid, sub_type, current_flag, weekenddate,
+       realmid, load_ts
+FROM app_conn_detail
+"""
+
+# Reference SQL: the six report input columns.
+BIND_COLUMNS_SQL = """
+SELECT applicationname, masterappidshort, masterappid, sub_type, current_flag, weekenddate
+FROM app_conn_detail
+"""
+
+# Reference SQL: the newest week over the whole table.
+GLOBAL_MAX_SQL = "SELECT MAX(weekenddate) AS latest_week FROM app_conn_detail"
+
+# Reference SQL: every row of the newest week.
+LATEST_SNAPSHOT_SQL = f"SELECT * FROM app_conn_detail WHERE weekenddate = {_NEWEST}"
+
+# Reference SQL: every row of a report tier, any week.
+REPORT_TIER_ROWS_SQL = f"SELECT * FROM app_conn_detail WHERE sub_type IN {_TIERS}"
+
+# Reference SQL: rows of the newest week and a report tier.
+REPORT_ROWS_SQL = (
+    f"SELECT * FROM app_conn_detail WHERE weekenddate = {_NEWEST} AND sub_type IN {_TIERS}"
+)
+
+# Reference SQL: every detail row with the token of each matching master row.
+JOIN_MASTER_SQL = """
+SELECT d.*, m.apptoken FROM app_conn_detail d JOIN app_master m ON d.masterappid = m.masterappid
+"""
+
+# Reference SQL: the flag counted in each tier column, per detail row.
+TIER_FLAGS_SQL = """
+SELECT sub_type, current_flag,
+       CASE WHEN sub_type = 'QBO Sub' THEN current_flag ELSE 0 END AS qbosub,
+       CASE WHEN sub_type = 'QBO Free' THEN current_flag ELSE 0 END AS qbofree,
+       CASE WHEN sub_type = 'QBO Trial' THEN current_flag ELSE 0 END AS qbotrial
+FROM app_conn_detail
+"""
+
+# Reference SQL: the report's grouped total.
+GROUPED_SUM_SQL = f"SELECT applicationname, masterappidshort, apptoken, total FROM ({LIVE_CONNECTIONS_SQL})"
+
+# Reference SQL: the report's per-tier sums.
+CONDITIONAL_SUMS_SQL = (
+    f"SELECT applicationname, masterappidshort, apptoken, qbosub, qbofree, qbotrial FROM ({LIVE_CONNECTIONS_SQL})"
+)
+
+# Reference SQL: the number of report rows.
+REPORT_ROW_COUNT_SQL = f"SELECT COUNT(*) AS report_rows FROM ({LIVE_CONNECTIONS_SQL})"
+
+# Reference SQL: report rows with their place in name order.
+NAME_ORDER_POSITIONS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY applicationname ASC NULLS FIRST,
+         masterappidshort ASC NULLS FIRST, apptoken ASC NULLS FIRST) AS INTEGER) AS position, *
+FROM ({LIVE_CONNECTIONS_SQL})
+"""
+
+# Reference SQL: report rows with their place in file order (total compared as text).
+FILE_ORDER_POSITIONS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY CAST(total AS VARCHAR) ASC NULLS FIRST,
+         applicationname ASC NULLS FIRST, masterappidshort ASC NULLS FIRST,
+         apptoken ASC NULLS FIRST) AS INTEGER) AS position, *
+FROM ({LIVE_CONNECTIONS_SQL})
+"""
+
+# Reference SQL: the report rendered as text.
+REPORT_AS_TEXT_SQL = f"""
+SELECT applicationname, masterappidshort, apptoken, CAST(total AS VARCHAR) AS total,
+       CAST(qbosub AS VARCHAR) AS qbosub, CAST(qbofree AS VARCHAR) AS qbofree,
+       CAST(qbotrial AS VARCHAR) AS qbotrial
+FROM ({LIVE_CONNECTIONS_SQL})
+"""
+
+# Reference SQL: the text report under the export headers.
+EXPORT_LAYOUT_SQL = f"""
+SELECT applicationname AS application_name, masterappidshort AS appid,
+       apptoken AS application_token, total, qbosub AS qbo_sub, qbofree AS qbo_free,
+       qbotrial AS qbo_trial
+FROM ({REPORT_AS_TEXT_SQL})
+"""
