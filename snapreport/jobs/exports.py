@@ -23,7 +23,7 @@ from snapreport.plans import report as report_plans
 from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_COLUMNS
 from snapreport.session import fresh_dir, work_root
 from snapreport.sinks.csv_export import WRITE_OPTIONS, export_lines, read_export_files, write_single_csv
-from snapreport.sinks.delivery import deliver_and_keep
+from snapreport.sinks.delivery import MANIFEST_SCHEMA, deliver_and_keep
 from snapreport.sinks.storage import Storage
 from snapreport.sources.files import bind_columns, read_detail, read_master, read_runs
 
@@ -165,7 +165,13 @@ def _default_folder(spark: SparkSession, folder: str | None, purpose: str) -> st
 
 
 def _default_upload(folder: str, upload_url: str | None) -> str:
-    return upload_url or f"file://{folder.rstrip('/')}/_delivered"
+    """The given address, or for a local folder a delivery folder beside the output."""
+    if upload_url:
+        return upload_url
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local or ":" in local.split("/", 1)[0]:
+        raise ValueError("upload_url is required when the output is not on a local file system")
+    return f"file://{local.rstrip('/')}/_delivered"
 
 
 def export_live_connections(
@@ -211,7 +217,7 @@ def export_strict_nulls(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
 def export_split_parts(
     spark: SparkSession,
     tables_dir: str,
-    max_lines: int = 100,
+    max_lines: int = 20,
     folder: str | None = None,
     run_ts: dt.datetime | None = None,
     upload_url: str | None = None,
@@ -233,6 +239,26 @@ def export_split_parts(
     return lines.select(part.alias("part"), "line", *EXPORT_FIELD_NAMES)
 
 
+def sink_http_delivery(
+    spark: SparkSession,
+    tables_dir: str,
+    folder: str | None = None,
+    run_ts: dt.datetime | None = None,
+    upload_url: str | None = None,
+    transport=None,
+) -> DataFrame:
+    """Write the weekly export file, post it, and return the kept delivery manifest."""
+    folder = _default_folder(spark, folder, "exports")
+    report = report_plans.live_connections(read_detail(spark, tables_dir), read_master(spark, tables_dir))
+    result = export_report(
+        spark, report, folder, run_ts or dt.datetime.now(), _default_upload(folder, upload_url),
+        transport=transport,
+    )
+    if result.manifest is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA).drop("upload_url")
+    return result.manifest.drop("upload_url")
+
+
 def sink_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the file-ordered text report as one CSV file and read it back."""
     folder = _default_folder(spark, folder, "csv")
@@ -366,3 +392,90 @@ def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.join(counted, "file_name", "left").select(
         "file_name", "size_bytes", F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines")
     )
+
+
+_REPORT = """
+SELECT d.applicationname, d.masterappidshort, m.apptoken,
+       CAST(SUM(d.current_flag) AS BIGINT) AS total,
+       CAST(SUM(CASE WHEN d.sub_type = 'QBO Sub' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbosub,
+       CAST(SUM(CASE WHEN d.sub_type = 'QBO Free' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbofree,
+       CAST(SUM(CASE WHEN d.sub_type = 'QBO Trial' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbotrial
+FROM app_conn_detail d JOIN app_master m ON d.masterappid = m.masterappid
+WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
+  AND d.weekenddate = (SELECT MAX(weekenddate) FROM app_conn_detail)
+GROUP BY d.applicationname, d.masterappidshort, m.apptoken
+"""
+
+_TEXT_ORDER = (
+    "CAST(total AS VARCHAR) ASC NULLS FIRST, applicationname ASC NULLS FIRST, "
+    "masterappidshort ASC NULLS FIRST, apptoken ASC NULLS FIRST"
+)
+_NUMERIC_ORDER = (
+    "total ASC NULLS FIRST, applicationname ASC NULLS FIRST, "
+    "masterappidshort ASC NULLS FIRST, apptoken ASC NULLS FIRST"
+)
+_FIELDS = """applicationname AS application_name, masterappidshort AS appid,
+       apptoken AS application_token, CAST(total AS VARCHAR) AS total,
+       CAST(qbosub AS VARCHAR) AS qbo_sub, CAST(qbofree AS VARCHAR) AS qbo_free,
+       CAST(qbotrial AS VARCHAR) AS qbo_trial"""
+
+# Reference SQL: the export file's data lines in file order (Total as text).
+EXPORT_LINES_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_TEXT_ORDER}) AS INTEGER) AS line, {_FIELDS}
+FROM ({_REPORT})
+"""
+
+# Reference SQL: the export file's data lines ordered by Total as a number.
+EXPORT_LINES_NUMERIC_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_NUMERIC_ORDER}) AS INTEGER) AS line, {_FIELDS}
+FROM ({_REPORT})
+"""
+
+# Reference SQL: the export cut into parts of 20 lines.
+EXPORT_PARTS_SQL = f"""
+SELECT CAST((line - 1) // 20 + 1 AS INTEGER) AS part, CAST((line - 1) % 20 + 1 AS INTEGER) AS line,
+       application_name, appid, application_token, total, qbo_sub, qbo_free, qbo_trial
+FROM ({EXPORT_LINES_SQL})
+"""
+
+# Reference SQL: the run-stamped name and path of each scheduled run.
+RUN_STAMPED_NAMES_SQL = """
+SELECT run_id, 'Appliveconnections-' || strftime(run_ts, '%d-%m-%Y-%H-%M-%S') || '.csv' AS file_name,
+       rtrim(csv_dir, '/') || '/Appliveconnections-' || strftime(run_ts, '%d-%m-%Y-%H-%M-%S') || '.csv' AS file_path
+FROM export_runs
+"""
+
+# Reference SQL: each scheduled run's file path and its number of data lines.
+SCHEDULED_RUNS_SQL = f"""
+SELECT run_id, file_path, (SELECT COUNT(*) FROM ({_REPORT})) AS data_lines
+FROM ({RUN_STAMPED_NAMES_SQL})
+"""
+
+# Reference SQL: the newest week's report written only when it has rows.
+SKIP_EMPTY_SQL = f"""
+SELECT COUNT(*) AS report_rows, CAST(CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS files_written,
+       CAST(CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS requests_sent
+FROM ({_REPORT})
+"""
+
+# Reference SQL: every week's export lines, each week as if it were the newest.
+BACKFILL_LINES_SQL = """
+WITH r AS (
+  SELECT d.weekenddate, d.applicationname, d.masterappidshort, m.apptoken,
+         CAST(SUM(d.current_flag) AS BIGINT) AS total,
+         CAST(SUM(CASE WHEN d.sub_type = 'QBO Sub' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbosub,
+         CAST(SUM(CASE WHEN d.sub_type = 'QBO Free' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbofree,
+         CAST(SUM(CASE WHEN d.sub_type = 'QBO Trial' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbotrial
+  FROM app_conn_detail d JOIN app_master m ON d.masterappid = m.masterappid
+  WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial') AND d.weekenddate IS NOT NULL
+  GROUP BY d.weekenddate, d.applicationname, d.masterappidshort, m.apptoken)
+SELECT weekenddate,
+       CAST(ROW_NUMBER() OVER (PARTITION BY weekenddate ORDER BY CAST(total AS VARCHAR) ASC NULLS FIRST,
+            applicationname ASC NULLS FIRST, masterappidshort ASC NULLS FIRST,
+            apptoken ASC NULLS FIRST) AS INTEGER) AS line,
+       applicationname AS application_name, masterappidshort AS appid,
+       apptoken AS application_token, CAST(total AS VARCHAR) AS total,
+       CAST(qbosub AS VARCHAR) AS qbo_sub, CAST(qbofree AS VARCHAR) AS qbo_free,
+       CAST(qbotrial AS VARCHAR) AS qbo_trial
+FROM r
+"""
