@@ -479,3 +479,21 @@ SELECT weekenddate,
        CAST(qbotrial AS VARCHAR) AS qbo_trial
 FROM r
 """
+
+
+def store_detail_by_week(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the detail into a week-partitioned table (twice: a reload changes nothing).
+
+    Returns the stored rows per week, read back from the table.
+    """
+    from snapreport.sinks.weekly_store import read_by_week, rows_per_week, store_by_week
+
+    table_dir = table_dir or fresh_dir(spark, "detail_by_week")
+    detail = read_detail(spark, tables_dir)
+    store_by_week(detail, table_dir)
+    store_by_week(detail, table_dir)
+    return rows_per_week(read_by_week(spark, table_dir))
+
+
+# Reference SQL: detail rows per week, NULL week included.
+ROWS_PER_WEEK_SQL = "SELECT weekenddate, COUNT(*) AS n_rows FROM app_conn_detail GROUP BY weekenddate"

@@ -39,3 +39,14 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
             f"{len(actual)} rows vs {len(expected)} expected; "
             f"missing e.g. {missing}; unexpected e.g. {extra}"
         )
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
