@@ -21,7 +21,7 @@ from snapreport.operators.ordering import total_as_text_order, total_numeric_ord
 from snapreport.operators.snapshot import latest_week
 from snapreport.plans import report as report_plans
 from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_COLUMNS
-from snapreport.session import fresh_dir, work_root
+from snapreport.session import fresh_dir, materialize
 from snapreport.sinks.csv_export import WRITE_OPTIONS, export_lines, read_export_files, write_single_csv
 from snapreport.sinks.delivery import MANIFEST_SCHEMA, deliver_and_keep
 from snapreport.sinks.storage import Storage
@@ -50,14 +50,6 @@ def file_order(order: str) -> list[Column]:
     raise ValueError(f"unknown order {order!r}")
 
 
-def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut lineage: write ``df`` to the shared checkpoint folder and read it from there."""
-    work_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
-
-
 def export_report(
     spark: SparkSession,
     report: DataFrame,
@@ -78,7 +70,7 @@ def export_report(
     each with the header) and move it to its name only after Spark has committed it;
     post each file and keep the manifest; fail when a file was not delivered.
     """
-    rows = materialize(spark, bind_columns(report, REPORT_COLUMNS))
+    rows = materialize(bind_columns(report, REPORT_COLUMNS))
     n = rows.count()
     if n == 0:
         return ExportResult(0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapreport.functions.tiers import tier_measure
-from snapreport.operators.join import BROADCAST_MAX_ROWS, join_dimension
+from snapreport.operators.join import has_at_most
 from snapreport.schema import REPORT_TIERS
 
 
@@ -50,7 +50,7 @@ def sums_through_join(
     keys: Sequence[str],
     measures: Mapping[str, Column],
     key: str = "masterappid",
-    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Per group of ``keys``, the sum of each measure over the inner join of ``rows`` and ``master``.
 
@@ -61,14 +61,18 @@ def sums_through_join(
     of all rows crossing the shuffle into one join partition. NULL semantics carry
     over: a partial of only NULL addends is NULL and is skipped by the final sum.
     """
-    detail_keys = [k for k in keys if k in rows.columns and k != key]
+    row_cols = set(rows.columns)
+    detail_keys = [k for k in keys if k in row_cols and k != key]
     partial = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key, *detail_keys)
         .agg(*[F.sum(c).alias(n) for n, c in measures.items()])
     )
-    dim_cols = [key] + [k for k in keys if k not in rows.columns]
-    paired = join_dimension(partial, master.select(*dim_cols), key, broadcast_max_rows)
+    dim_keys = [k for k in keys if k not in row_cols]
+    dim = master.select(key, *dim_keys).where(F.col(key).isNotNull())
+    if broadcast_max_rows is not None and has_at_most(dim, broadcast_max_rows):
+        dim = F.broadcast(dim)
+    paired = partial.join(dim, on=key, how="inner")
     return paired.groupBy(*keys).agg(*[F.sum(quoted(n)).alias(n) for n in measures])
 
 
@@ -80,7 +84,7 @@ def tier_sums_through_join(
     tiers: Mapping[str, str] = REPORT_TIERS,
     measure: str = "current_flag",
     tier_col: str = "sub_type",
-    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """:func:`tier_sums` (``total`` plus one column per tier) over the join with ``master``."""
     measures = {"total": F.col(measure)}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapreport.schema import REPORT_KEYS
+from snapreport.session import materialize
 
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits and the
 # record number within the partition in the lower 33 bits.
@@ -35,11 +36,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
 
     A window without a partition would move every row into one task. Instead the rows
     are range-partitioned and sorted in parallel, each row is tagged with its partition
-    and its index inside it, partition sizes are counted (one row per partition) and
+    and its index inside it, and the tagged rows are checkpointed once so both uses
+    below read the same rows. Partition sizes are counted (one row per partition) and
     turned into starting offsets, and the offsets are broadcast back: their size is
     bounded by the number of partitions, not by the data.
     """
-    tagged = (
+    tagged = materialize(
         df.orderBy(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
@@ -61,7 +63,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     """The first ``k`` rows in ``order`` with their 1-based rank.
 
     ``orderBy(...).limit(k)`` plans a per-partition top-k merged once, so only k rows per
-    task move; ranking those at most k rows in one partition is bounded by k.
+    task move; the at most k rows are then ranked in one partition, bounded by k.
     """
     head = df.orderBy(*order).limit(k)
-    return with_position(head, order, name)
+    return head.withColumn(name, F.row_number().over(Window.orderBy(*order))).select(name, *df.columns)

@@ -131,35 +131,39 @@ def late_flag(load_ts: str = "load_ts", week: str = "weekenddate"):
 def detail_quality_summary(detail: DataFrame, master: DataFrame) -> DataFrame:
     """Rows failing each basic check of the weekly load, one row per check.
 
-    Seven checks are conditional counts of one scan; ``no_master_row`` counts ids per
-    key before an anti join with the master keys; ``repeated_rows`` counts the rows
-    beyond the first of each set of identical rows.
+    One aggregation per application id counts the rows and the seven row-level checks;
+    summing it gives those checks, and its ids without a master row (an anti join of
+    one row per id) give ``no_master_row``, so both come from one scan (the two uses
+    share one shuffle). ``repeated_rows`` counts the rows beyond the first of each
+    set of identical rows, from a grouping by every column.
     """
     flag = F.col("current_flag")
     tier = F.col("sub_type")
-    simple = detail.agg(
-        F.count_if(F.col("masterappid").isNull()).alias("null_masterappid"),
-        F.count_if(F.col("weekenddate").isNull()).alias("null_weekenddate"),
-        F.count_if(flag.isNull()).alias("null_current_flag"),
-        F.count_if(flag.isNotNull() & ~flag.isin(0, 1)).alias("flag_not_0_or_1"),
-        F.count_if(tier.isNull()).alias("null_sub_type"),
-        F.count_if(tier.isNotNull() & ~is_report_tier()).alias("sub_type_outside_tiers"),
-        F.count_if(F.col("weekenddate").isNotNull() & late_flag()).alias("late_rows"),
+    checks = {
+        "null_masterappid": F.col("masterappid").isNull(),
+        "null_weekenddate": F.col("weekenddate").isNull(),
+        "null_current_flag": flag.isNull(),
+        "flag_not_0_or_1": flag.isNotNull() & ~flag.isin(0, 1),
+        "null_sub_type": tier.isNull(),
+        "sub_type_outside_tiers": tier.isNotNull() & ~is_report_tier(),
+        "late_rows": F.col("weekenddate").isNotNull() & late_flag(),
+    }
+    per_id = detail.groupBy("masterappid").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(n) for n, c in checks.items()]
     )
-    names = simple.columns
+    simple = per_id.agg(*[F.sum(n).alias(n) for n in checks])
     simple_rows = simple.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_rows")) for n in names])
+            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_rows")) for n in checks])
         ).alias("c")
-    ).select("c.check_name", "c.n_rows")
-    per_id = (
-        detail.where(F.col("masterappid").isNotNull())
-        .groupBy("masterappid")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    no_master = per_id.join(master_keys(master), "masterappid", "left_anti").agg(
-        F.lit("no_master_row").alias("check_name"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+    ).select("c.check_name", F.coalesce(F.col("c.n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+    no_master = (
+        per_id.where(F.col("masterappid").isNotNull())
+        .join(master_keys(master), "masterappid", "left_anti")
+        .agg(
+            F.lit("no_master_row").alias("check_name"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        )
     )
     repeated = (
         detail.groupBy(*detail.columns)

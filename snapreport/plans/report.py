@@ -16,10 +16,7 @@ from snapreport.functions.tiers import is_report_tier, tier_measures
 from snapreport.operators.aggregate import tier_sums, tier_sums_through_join
 from snapreport.operators.join import join_dimension, master_tokens
 from snapreport.operators.snapshot import latest_week, report_rows
-from snapreport.schema import REPORT_COLUMNS, REPORT_KEYS, REPORT_TIERS
-
-_TIER_COLS = list(REPORT_TIERS.values())
-
+from snapreport.schema import REPORT_KEYS, REPORT_TIERS
 
 def live_connections(
     detail: DataFrame, master: DataFrame, week: Column | dt.date | str | None = None
@@ -32,7 +29,7 @@ def live_connections(
     merge and an application with two tokens gives two rows.
     """
     rows = report_rows(detail, week)
-    return tier_sums_through_join(rows, master, REPORT_KEYS).select(*REPORT_COLUMNS)
+    return tier_sums_through_join(rows, master, REPORT_KEYS)
 
 
 def without_token(detail: DataFrame, week: Column | dt.date | str | None = None) -> DataFrame:
@@ -41,7 +38,7 @@ def without_token(detail: DataFrame, week: Column | dt.date | str | None = None)
     Rows with a NULL or unmatched application id stay in the totals.
     """
     keys = ["applicationname", "masterappidshort"]
-    return tier_sums(report_rows(detail, week), keys).select(*keys, "total", *_TIER_COLS)
+    return tier_sums(report_rows(detail, week), keys)
 
 
 def paired_rows(detail: DataFrame, master: DataFrame) -> DataFrame:
@@ -65,15 +62,14 @@ def weekly_history(detail: DataFrame, master: DataFrame) -> DataFrame:
     whole history is one aggregation rather than one job per week.
     """
     rows = detail.where(F.col("weekenddate").isNotNull() & is_report_tier())
-    keys = ["weekenddate", *REPORT_KEYS]
-    return tier_sums_through_join(rows, master, keys).select(*keys, "total", *_TIER_COLS)
+    return tier_sums_through_join(rows, master, ["weekenddate", *REPORT_KEYS])
 
 
 def weekly_history_without_token(detail: DataFrame) -> DataFrame:
     """Per week, application name and short id, every stored week, no master table."""
     rows = detail.where(F.col("weekenddate").isNotNull() & is_report_tier())
     keys = ["weekenddate", "applicationname", "masterappidshort"]
-    return tier_sums(rows, keys).select(*keys, "total", *_TIER_COLS)
+    return tier_sums(rows, keys)
 
 
 def previous_week(detail: DataFrame) -> Column:

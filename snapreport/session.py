@@ -62,3 +62,16 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under :func:`work_root` for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used where one result feeds several actions or branches, so the plan below it
+    runs once and a lost executor re-reads the checkpoint instead of recomputing.
+    """
+    spark = df.sparkSession
+    root = work_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return df.checkpoint(eager=True)

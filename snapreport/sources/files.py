@@ -52,13 +52,20 @@ def check_stored_types(stored: T.StructType, declared: T.StructType, path: str)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with an explicit schema after checking the stored types.
+    """Read Parquet at ``path`` as the declared columns, after checking the stored types.
 
-    The check reads only file footers. The scan itself then uses the declared schema,
-    so no inference runs on the data and column pruning and filter pushdown apply.
+    The stored schema comes from the file footers; a column stored with another type
+    fails here instead of being widened or coerced by the reader. The declared
+    columns are then selected by name, in declared order, so column pruning and
+    filter pushdown reach the scan.
     """
-    check_stored_types(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    stored = df.schema
+    check_stored_types(stored, schema, path)
+    if stored.fieldNames() == schema.fieldNames():
+        return df
+    by_name = {c.lower(): c for c in stored.fieldNames()}
+    return df.select(*[F.col(f"`{by_name[f.name.lower()]}`").alias(f.name) for f in schema.fields])
 
 
 def read_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
