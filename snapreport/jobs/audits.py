@@ -97,3 +97,8 @@ def quarantine_detail_rows(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or fresh_dir(spark, "quarantine")
     write_quarantine(read_detail(spark, tables_dir), out)
     return read_quarantine_table(spark, out, "quarantine")
+
+
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: live connections without the master table, lost, counted, and added by fan-out."""
+    return audits.report_reconciliation(read_detail(spark, tables_dir), read_master(spark, tables_dir))

@@ -371,3 +371,54 @@ SELECT sub_type,
 FROM w WHERE folded IN ('qbo sub', 'qbo free', 'qbo trial')
 GROUP BY sub_type, folded
 """
+
+
+def report_reconciliation(detail: DataFrame, master: DataFrame) -> DataFrame:
+    """Per week: where the report's live connections come from and where some are lost.
+
+    ``live_without_token`` counts every report-tier live flag of the week (as the
+    report without the master table does); ``live_unmatched`` the part whose id is
+    NULL or has no master row; ``live_in_report`` what the report counts, repeated
+    master rows multiplying; ``fanout_extra`` the part added by those repeats. So
+    ``live_without_token - live_unmatched + fanout_extra = live_in_report``.
+
+    Detail rows are summed per (week, id) and master rows counted per id before the
+    two meet, so neither a hot application nor the master table is shuffled row by row.
+    """
+    per_key = (
+        detail.where(F.col("weekenddate").isNotNull() & is_report_tier())
+        .groupBy("weekenddate", "masterappid")
+        .agg(F.sum("current_flag").alias("live"))
+    )
+    copies = (
+        master.where(F.col("masterappid").isNotNull())
+        .groupBy("masterappid")
+        .agg(F.count(F.lit(1)).alias("master_rows"))
+    )
+    joined = per_key.join(copies, "masterappid", "left")
+    matched = F.col("master_rows").isNotNull()
+    return joined.groupBy("weekenddate").agg(
+        F.coalesce(F.sum("live"), F.lit(0)).alias("live_without_token"),
+        F.coalesce(F.sum(F.when(~matched, F.col("live"))), F.lit(0)).alias("live_unmatched"),
+        F.coalesce(F.sum(F.col("live") * F.col("master_rows")), F.lit(0)).alias("live_in_report"),
+        F.coalesce(F.sum(F.col("live") * (F.col("master_rows") - 1)), F.lit(0)).alias("fanout_extra"),
+    )
+
+
+# Reference SQL: per-week reconciliation of the report's live connections.
+REPORT_RECONCILIATION_SQL = """
+WITH d AS (
+  SELECT weekenddate, masterappid, SUM(current_flag) AS live FROM app_conn_detail
+  WHERE weekenddate IS NOT NULL AND sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
+  GROUP BY weekenddate, masterappid),
+m AS (
+  SELECT masterappid, COUNT(*) AS master_rows FROM app_master
+  WHERE masterappid IS NOT NULL GROUP BY masterappid)
+SELECT d.weekenddate,
+       CAST(COALESCE(SUM(d.live), 0) AS BIGINT) AS live_without_token,
+       CAST(COALESCE(SUM(CASE WHEN m.master_rows IS NULL THEN d.live END), 0) AS BIGINT) AS live_unmatched,
+       CAST(COALESCE(SUM(d.live * m.master_rows), 0) AS BIGINT) AS live_in_report,
+       CAST(COALESCE(SUM(d.live * (m.master_rows - 1)), 0) AS BIGINT) AS fanout_extra
+FROM d LEFT JOIN m ON d.masterappid = m.masterappid
+GROUP BY d.weekenddate
+"""

@@ -25,6 +25,7 @@ CASES = [
     (audit_jobs.late_rows_by_week, audits.LATE_ROWS_BY_WEEK_SQL),
     (audit_jobs.token_variants, audits.TOKEN_VARIANTS_SQL),
     (audit_jobs.near_miss_tiers, audits.NEAR_MISS_TIERS_SQL),
+    (audit_jobs.report_reconciliation, audits.REPORT_RECONCILIATION_SQL),
     (trend_jobs.weekly_tier_totals, trends.WEEKLY_TIER_TOTALS_SQL),
     (trend_jobs.week_over_week_change, trends.WEEK_OVER_WEEK_CHANGE_SQL),
     (trend_jobs.apps_dropped_latest_week, trends.APPS_DROPPED_LATEST_WEEK_SQL),
