@@ -315,7 +315,7 @@ def export_scheduled_runs(
     named = run_stamped_names(runs).join(runs.select("run_id", "run_ts", "upload_url"), "run_id")
     schedule = named.orderBy("run_ts", "run_id").collect()
     report = materialize(
-        spark, report_plans.live_connections(read_detail(spark, tables_dir), read_master(spark, tables_dir))
+        report_plans.live_connections(read_detail(spark, tables_dir), read_master(spark, tables_dir))
     )
     n = report.count()
     written: dict[str, str] = {}

@@ -193,3 +193,26 @@ def test_storage_lists_visible_files(spark):
     open(os.path.join(folder, "_hidden"), "w").write("x")
     assert Storage(spark).list_files(folder) == [("a.csv", 1)]
     assert DETAIL_ROWS
+
+
+def test_scheduled_runs_share_files(spark):
+    import datetime as _dt
+
+    tables = write_tables(spark, new_dir("tables"))
+    runs = [
+        (1, _dt.datetime(2015, 9, 7, 14, 5, 9), "weekly", "http://sink.invalid/a"),
+        (2, _dt.datetime(2015, 9, 7, 14, 5, 9), "weekly", "http://sink.invalid/b"),
+        (3, _dt.datetime(2015, 9, 8, 0, 0, 1), "adhoc/", "http://sink.invalid/a"),
+    ]
+    spark.createDataFrame(runs, "run_id bigint, run_ts timestamp_ntz, csv_dir string, upload_url string") \
+        .write.parquet(os.path.join(tables, "export_runs.parquet"))
+    out, inbox = new_dir("sched"), new_dir("inbox")
+    got = exports.export_scheduled_runs(spark, tables, out, transport=FolderTransport(inbox)).orderBy("run_id").collect()
+    assert [(r.run_id, r.file_path, r.data_lines) for r in got] == [
+        (1, f"weekly/{EXPORT_NAME}", 8), (2, f"weekly/{EXPORT_NAME}", 8),
+        (3, "adhoc/Appliveconnections-08-09-2015-00-00-01.csv", 8)]
+    assert visible(os.path.join(out, "weekly")) == [EXPORT_NAME]
+    assert open(os.path.join(out, "weekly", EXPORT_NAME), "rb").read() == EXPORT_BYTES
+    urls = sorted(r["url"] for r in requests_in(inbox))
+    assert urls == sorted([f"http://sink.invalid/a?name={EXPORT_NAME}", f"http://sink.invalid/b?name={EXPORT_NAME}",
+                           "http://sink.invalid/a?name=Appliveconnections-08-09-2015-00-00-01.csv"])
