@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     exp.add_argument("--run-ts", help="run time as YYYY-MM-DDTHH:MM:SS (default: now)")
     exp.add_argument("--order", choices=["text", "numeric"], default="text")
     exp.add_argument("--strict-nulls", action="store_true", help="fail on any NULL in the report")
-    rep = sub.add_parser("report", help="write the newest week's report as Parquet")
+    rep = sub.add_parser("report", help="write the newest week's report as Parquet (to a new folder)")
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
     back = sub.add_parser("backfill", help="write the export file of every stored week")
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"exported {lines.count()} report rows")
     elif args.command == "report":
-        reports.report_live_connections(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        reports.report_live_connections(spark, args.tables).write.parquet(args.out)
     else:
         exports.backfill_weekly_exports(spark, args.tables, args.out)
     return 0

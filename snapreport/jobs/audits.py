@@ -71,13 +71,14 @@ def write_quarantine(detail: DataFrame, out_dir: str) -> tuple[str, str]:
     """Split ``detail`` into a clean table and a quarantine table in one scan and one write.
 
     Each row gets its first failing check (or none) and the rows are written once,
-    partitioned into ``table=clean`` and ``table=quarantine`` under ``out_dir``; each of
-    the two folders is a table of its own. Returns the two folders.
+    partitioned into ``table=clean`` and ``table=quarantine`` under ``out_dir`` (which
+    must not exist yet); each of the two folders is a table of its own. Returns the
+    two folders.
     """
     tagged = detail.withColumn("reason", audits.quarantine_reason()).withColumn(
         "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    tagged.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    tagged.write.mode("errorifexists").partitionBy("table").parquet(out_dir)
     return f"{out_dir}/table=clean", f"{out_dir}/table=quarantine"
 
 

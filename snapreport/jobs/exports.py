@@ -9,6 +9,7 @@ from the executors.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -28,6 +29,9 @@ from snapreport.sinks.storage import Storage
 from snapreport.sources.files import bind_columns, read_detail, read_master, read_runs
 
 
+log = logging.getLogger(__name__)
+
+
 class NullInReportError(ValueError):
     """The strict policy found a NULL in the report; nothing was written or sent."""
 
@@ -72,7 +76,9 @@ def export_report(
     """
     rows = materialize(bind_columns(report, REPORT_COLUMNS))
     n = rows.count()
+    log.info("report has %d rows", n)
     if n == 0:
+        log.info("empty report: nothing written or sent")
         return ExportResult(0)
     if on_null == "error":
         nulls = null_columns(rows)
@@ -95,6 +101,7 @@ def export_report(
             transport,
             max_attempts,
         )
+    log.info("wrote %d data lines to %s", n, ", ".join(files))
     return ExportResult(n, files, manifest)
 
 

@@ -183,8 +183,8 @@ def read_export_log(spark: SparkSession, state_dir: str) -> DataFrame:
     from snapreport.sinks.storage import Storage
 
     log_dir = f"{state_dir.rstrip('/')}/exports"
-    if not Storage(spark).glob_files(f"{log_dir}/batch=*/_SUCCESS"):
+    done = Storage(spark).glob_files(f"{log_dir}/batch=*/_SUCCESS")
+    if not done:
         return spark.createDataFrame([], EXPORT_LOG_SCHEMA)
-    return spark.read.schema(EXPORT_LOG_SCHEMA).option("basePath", log_dir).parquet(log_dir).select(
-        *EXPORT_LOG_SCHEMA.fieldNames()
-    )
+    versions = [m.rsplit("/", 1)[0] for m in done]
+    return spark.read.schema(EXPORT_LOG_SCHEMA).parquet(*versions).dropDuplicates(["batch_id"])

@@ -1,13 +1,16 @@
 """Versioned result tables written by streaming micro-batches.
 
-Each micro-batch writes a complete new version ``<folder>/batch=<id>``. A replayed
-batch (after a restart) rewrites its own version with the same content, so output is
-exactly once in effect; readers take the newest committed version, so they never
-see a half-written table.
+Each micro-batch writes a complete new version ``<folder>/batch=<id>-<attempt>``,
+where each attempt gets a folder of its own. A replayed batch (after a restart)
+writes the same content again under a new attempt, so output is exactly once in
+effect; readers take the newest committed version (one with ``_SUCCESS``), so they
+never see a half-written table, and nothing written earlier is removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,8 +18,8 @@ from snapreport.sinks.storage import Storage
 
 
 def write_version(df: DataFrame, folder: str, batch_id: int) -> str:
-    path = f"{folder.rstrip('/')}/batch={batch_id:012d}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{folder.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -26,7 +29,7 @@ def latest_version(spark: SparkSession, folder: str, before: int | None = None)
     found = []
     for marker in store.glob_files(f"{folder.rstrip('/')}/batch=*/_SUCCESS"):
         version = marker.rsplit("/", 2)[-2]
-        n = int(version.split("=", 1)[1])
+        n = int(version.split("=", 1)[1].split("-", 1)[0])
         if before is None or n < before:
             found.append((n, marker.rsplit("/", 1)[0]))
     return max(found)[1] if found else None

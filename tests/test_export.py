@@ -127,7 +127,9 @@ def test_failed_delivery_keeps_manifest_and_raises(spark):
         exports.export_report(spark, fixture_report(spark), out, RUN_TS, "http://sink.invalid/u",
                               transport=ScriptedTransport([500], log), max_attempts=3)
     assert len(requests_in(log)) == 3
-    manifest = spark.read.parquet(os.path.join(out, "_manifests", EXPORT_NAME)).collect()
+    kept = glob.glob(os.path.join(out, "_manifests", EXPORT_NAME, "*", "_SUCCESS"))
+    assert len(kept) == 1
+    manifest = spark.read.parquet(os.path.dirname(kept[0])).collect()
     assert [(m.ok, m.status, m.attempts) for m in manifest] == [(False, 500, 3)]
 
 
