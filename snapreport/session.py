@@ -40,13 +40,14 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def work_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job scratch output.
 
-    It is ``spark.checkpoint.dir`` as the cluster configures it. Only a local session
-    without that setting gets a fresh private folder, which is then also set as the
-    checkpoint folder; a cluster session without it is an error, because a machine-local
-    folder is not visible to the executors.
+    It is ``spark.checkpoint.dir`` as the cluster configures it (or the folder already
+    given to ``setCheckpointDir``). Only a local session without either gets a fresh
+    private folder, which is then also set as the checkpoint folder; a cluster session
+    without one is an error, because a machine-local folder is not visible to the
+    executors.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
