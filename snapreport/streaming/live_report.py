@@ -26,7 +26,7 @@ from snapreport.functions.tiers import is_report_tier, tier_measure
 from snapreport.operators.join import join_dimension, master_tokens
 from snapreport.schema import REPORT_COLUMNS, REPORT_KEYS, REPORT_TIERS
 from snapreport.streaming.tier_totals import detail_stream
-from snapreport.streaming.versions import read_latest, write_version
+from snapreport.streaming.versions import read_latest, start_stream, write_version
 
 GROUP_KEYS = ["weekenddate", "counted", "masterappid", "applicationname", "masterappidshort"]
 _TIER_COLS = list(REPORT_TIERS.values())
@@ -94,11 +94,14 @@ def run_live_connections(
     max_files_per_trigger: int | None = None,
     on_new_week: Callable[[DataFrame, dt.date, int], None] | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Start (or resume) the stream keeping ``<state_dir>/report`` current.
 
     ``on_new_week(report, week, batch_id)`` runs after a batch in which a newer
-    week than before became the newest.
+    week than before became the newest. ``state_partitions`` (default: the session's
+    shuffle partitions) splits the state store, which holds about one entry per
+    application of the newest one or two weeks.
     """
     groups_dir = f"{state_dir.rstrip('/')}/groups"
     report_dir = f"{state_dir.rstrip('/')}/report"
@@ -123,7 +126,7 @@ def run_live_connections(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(spark, writer, state_partitions)
 
 
 def read_live_connections(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -152,6 +155,7 @@ def run_export_each_new_week(
     transport=None,
     run_time: Callable[[dt.date], dt.datetime] | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ):
     """Keep the report current and export it each time a newer week becomes the newest.
 
@@ -174,7 +178,8 @@ def run_export_each_new_week(
         write_version(log, log_dir, batch_id)
 
     return run_live_connections(
-        spark, source_dir, master, state_dir, checkpoint_dir, max_files_per_trigger, on_new_week=export
+        spark, source_dir, master, state_dir, checkpoint_dir, max_files_per_trigger,
+        on_new_week=export, state_partitions=state_partitions,
     )
 
 

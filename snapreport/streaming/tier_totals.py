@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapreport.schema import DETAIL_SCHEMA
-from snapreport.streaming.versions import read_latest, write_version
+from snapreport.streaming.versions import read_latest, start_stream, write_version
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -42,8 +42,13 @@ def run_weekly_tier_totals(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ):
-    """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
+    """Start (or resume) the stream; with ``available_now`` it stops when caught up.
+
+    ``state_partitions`` (default: the session's shuffle partitions) splits the state
+    store; the state is one entry per week and tier, so a few partitions suffice.
+    """
     counts = detail_stream(spark, source_dir, max_files_per_trigger).groupBy("weekenddate", "sub_type").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("current_flag").alias("live")
     )
@@ -57,7 +62,7 @@ def run_weekly_tier_totals(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(spark, writer, state_partitions)
 
 
 def read_weekly_tier_totals(spark: SparkSession, result_dir: str) -> DataFrame:

@@ -38,3 +38,21 @@ def latest_version(spark: SparkSession, folder: str, before: int | None = None)
 def read_latest(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
     path = latest_version(spark, folder, before)
     return None if path is None else spark.read.schema(schema).parquet(path)
+
+
+def start_stream(spark: SparkSession, writer, state_partitions: int | None = None):
+    """Start a streaming write; ``state_partitions`` sets its state store partitions.
+
+    A query takes a copy of the session's settings when it starts, and the number of
+    state partitions is fixed by its checkpoint from the first run on, so the setting
+    is applied only while starting.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
