@@ -66,6 +66,12 @@ class Storage:
         found = fs.globStatus(p) or []
         return sorted(st.getPath().toString() for st in found if st.isFile())
 
+    def glob_dirs(self, pattern: str) -> list[str]:
+        """Qualified paths of the folders matching a glob pattern, sorted."""
+        fs, p = self._path(pattern)
+        found = fs.globStatus(p) or []
+        return sorted(st.getPath().toString() for st in found if st.isDirectory())
+
     def replace(self, src: str, dst: str) -> None:
         """Move ``src`` to ``dst``, replacing a file already at ``dst``.
 

@@ -10,7 +10,13 @@ from fixtures import detail_df, master_df
 
 from compare import assert_same_rows, plan_text, spark_rows
 from snapreport.plans import report
-from snapreport.sinks.weekly_store import read_by_week, rows_per_week, store_by_week
+from snapreport.sinks.weekly_store import (
+    live_connections_from_store,
+    newest_stored_week,
+    read_by_week,
+    rows_per_week,
+    store_by_week,
+)
 
 
 def test_reload_replaces_only_its_weeks(spark):
@@ -35,3 +41,14 @@ def test_report_over_stored_table(spark):
     assert_same_rows(spark_rows(stored), spark_rows(direct))
     plan = plan_text(stored)
     assert "PartitionFilters: [isnotnull(weekenddate" in plan
+
+
+def test_store_report_reads_only_newest_week(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="snapreport-store-"), "t")
+    store_by_week(detail_df(spark), table)
+    assert newest_stored_week(spark, table) == dt.date(2015, 9, 5)
+    got = live_connections_from_store(spark, table, master_df(spark))
+    assert_same_rows(spark_rows(got), spark_rows(report.live_connections(detail_df(spark), master_df(spark))))
+    plan = plan_text(got)
+    assert "PartitionFilters: [isnotnull(weekenddate#" in plan and "= 2015-09-05)]" in plan
+    assert "ScalarSubquery" not in plan
