@@ -22,7 +22,7 @@ from snapreport.operators.snapshot import (
     report_rows,
 )
 from snapreport.plans import report
-from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_COLUMNS, REPORT_KEYS, REPORT_TIERS
+from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_KEYS, REPORT_TIERS
 from snapreport.sources.files import bind_columns, read_detail, read_master
 
 

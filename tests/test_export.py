@@ -12,7 +12,7 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
-from fixtures import DETAIL_ROWS, EXPORT_BYTES, EXPORT_NAME, RUN_TS, detail_df, master_df, write_tables
+from fixtures import EXPORT_BYTES, EXPORT_NAME, RUN_TS, detail_df, master_df, write_tables
 
 from snapreport.jobs import exports
 from snapreport.plans import report
@@ -194,17 +194,14 @@ def test_storage_lists_visible_files(spark):
     open(os.path.join(folder, "a.csv"), "w").write("x")
     open(os.path.join(folder, "_hidden"), "w").write("x")
     assert Storage(spark).list_files(folder) == [("a.csv", 1)]
-    assert DETAIL_ROWS
 
 
 def test_scheduled_runs_share_files(spark):
-    import datetime as _dt
-
     tables = write_tables(spark, new_dir("tables"))
     runs = [
-        (1, _dt.datetime(2015, 9, 7, 14, 5, 9), "weekly", "http://sink.invalid/a"),
-        (2, _dt.datetime(2015, 9, 7, 14, 5, 9), "weekly", "http://sink.invalid/b"),
-        (3, _dt.datetime(2015, 9, 8, 0, 0, 1), "adhoc/", "http://sink.invalid/a"),
+        (1, dt.datetime(2015, 9, 7, 14, 5, 9), "weekly", "http://sink.invalid/a"),
+        (2, dt.datetime(2015, 9, 7, 14, 5, 9), "weekly", "http://sink.invalid/b"),
+        (3, dt.datetime(2015, 9, 8, 0, 0, 1), "adhoc/", "http://sink.invalid/a"),
     ]
     spark.createDataFrame(runs, "run_id bigint, run_ts timestamp_ntz, csv_dir string, upload_url string") \
         .write.parquet(os.path.join(tables, "export_runs.parquet"))
