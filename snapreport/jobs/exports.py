@@ -424,46 +424,46 @@ _FIELDS = """applicationname AS application_name, masterappidshort AS appid,
        CAST(qbosub AS VARCHAR) AS qbo_sub, CAST(qbofree AS VARCHAR) AS qbo_free,
        CAST(qbotrial AS VARCHAR) AS qbo_trial"""
 
-# Reference SQL: the export file's data lines in file order (Total as text).
+# Equivalent SQL: the export file's data lines in file order (Total as text).
 EXPORT_LINES_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_TEXT_ORDER}) AS INTEGER) AS line, {_FIELDS}
 FROM ({_REPORT})
 """
 
-# Reference SQL: the export file's data lines ordered by Total as a number.
+# Equivalent SQL: the export file's data lines ordered by Total as a number.
 EXPORT_LINES_NUMERIC_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_NUMERIC_ORDER}) AS INTEGER) AS line, {_FIELDS}
 FROM ({_REPORT})
 """
 
-# Reference SQL: the export cut into parts of 20 lines.
+# Equivalent SQL: the export cut into parts of 20 lines.
 EXPORT_PARTS_SQL = f"""
 SELECT CAST((line - 1) // 20 + 1 AS INTEGER) AS part, CAST((line - 1) % 20 + 1 AS INTEGER) AS line,
        application_name, appid, application_token, total, qbo_sub, qbo_free, qbo_trial
 FROM ({EXPORT_LINES_SQL})
 """
 
-# Reference SQL: the run-stamped name and path of each scheduled run.
+# Equivalent SQL: the run-stamped name and path of each scheduled run.
 RUN_STAMPED_NAMES_SQL = """
 SELECT run_id, 'Appliveconnections-' || strftime(run_ts, '%d-%m-%Y-%H-%M-%S') || '.csv' AS file_name,
        rtrim(csv_dir, '/') || '/Appliveconnections-' || strftime(run_ts, '%d-%m-%Y-%H-%M-%S') || '.csv' AS file_path
 FROM export_runs
 """
 
-# Reference SQL: each scheduled run's file path and its number of data lines.
+# Equivalent SQL: each scheduled run's file path and its number of data lines.
 SCHEDULED_RUNS_SQL = f"""
 SELECT run_id, file_path, (SELECT COUNT(*) FROM ({_REPORT})) AS data_lines
 FROM ({RUN_STAMPED_NAMES_SQL})
 """
 
-# Reference SQL: the newest week's report written only when it has rows.
+# Equivalent SQL: the newest week's report written only when it has rows.
 SKIP_EMPTY_SQL = f"""
 SELECT COUNT(*) AS report_rows, CAST(CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS files_written,
        CAST(CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS requests_sent
 FROM ({_REPORT})
 """
 
-# Reference SQL: every week's export lines, each week as if it were the newest.
+# Equivalent SQL: every week's export lines, each week as if it were the newest.
 BACKFILL_LINES_SQL = """
 WITH r AS (
   SELECT d.weekenddate, d.applicationname, d.masterappidshort, m.apptoken,
@@ -500,5 +500,5 @@ def store_detail_by_week(spark: SparkSession, tables_dir: str, table_dir: str |
     return rows_per_week(read_by_week(spark, table_dir))
 
 
-# Reference SQL: detail rows per week, NULL week included.
+# Equivalent SQL: detail rows per week, NULL week included.
 ROWS_PER_WEEK_SQL = "SELECT weekenddate, COUNT(*) AS n_rows FROM app_conn_detail GROUP BY weekenddate"

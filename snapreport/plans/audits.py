@@ -241,7 +241,7 @@ _REPORT_ROWS = (
     f"sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial') AND weekenddate = {_NEWEST}"
 )
 
-# Reference SQL: newest-week report-tier rows with a NULL or unmatched application id.
+# Equivalent SQL: newest-week report-tier rows with a NULL or unmatched application id.
 UNMATCHED_APPLICATIONS_SQL = f"""
 SELECT masterappid, applicationname, masterappidshort,
        COUNT(*) AS n_rows, CAST(SUM(current_flag) AS BIGINT) AS live
@@ -251,7 +251,7 @@ WHERE {_REPORT_ROWS}
 GROUP BY masterappid, applicationname, masterappidshort
 """
 
-# Reference SQL: application ids with more than one master row.
+# Equivalent SQL: application ids with more than one master row.
 DUPLICATE_MASTER_KEYS_SQL = """
 SELECT masterappid, COUNT(*) AS master_rows, COUNT(DISTINCT apptoken) AS distinct_tokens,
        COUNT(*) FILTER (WHERE apptoken IS NULL) AS null_tokens
@@ -259,7 +259,7 @@ FROM app_master WHERE masterappid IS NOT NULL
 GROUP BY masterappid HAVING COUNT(*) > 1
 """
 
-# Reference SQL: report inflation by repeated master rows.
+# Equivalent SQL: report inflation by repeated master rows.
 MASTER_FANOUT_AUDIT_SQL = f"""
 WITH d AS (
   SELECT masterappid, COUNT(*) AS detail_rows, SUM(current_flag) AS live
@@ -274,7 +274,7 @@ SELECT d.masterappid, d.detail_rows, m.master_rows,
 FROM d JOIN m ON d.masterappid = m.masterappid
 """
 
-# Reference SQL: master ids that no detail row carries.
+# Equivalent SQL: master ids that no detail row carries.
 MASTER_WITHOUT_DETAIL_SQL = """
 SELECT masterappid, COUNT(*) AS master_rows FROM app_master m
 WHERE masterappid IS NOT NULL
@@ -282,14 +282,14 @@ WHERE masterappid IS NOT NULL
 GROUP BY masterappid
 """
 
-# Reference SQL: name and short id pairs shared by several application ids.
+# Equivalent SQL: name and short id pairs shared by several application ids.
 APP_IDENTITY_CONFLICTS_SQL = """
 SELECT applicationname, masterappidshort, COUNT(DISTINCT masterappid) AS app_ids, COUNT(*) AS n_rows
 FROM app_conn_detail GROUP BY applicationname, masterappidshort
 HAVING COUNT(DISTINCT masterappid) >= 2
 """
 
-# Reference SQL: the names each application id carried.
+# Equivalent SQL: the names each application id carried.
 APP_NAME_HISTORY_SQL = """
 WITH g AS (
   SELECT masterappid, applicationname, MIN(weekenddate) AS first_week,
@@ -299,7 +299,7 @@ WITH g AS (
 SELECT g.*, COUNT(applicationname) OVER (PARTITION BY masterappid) AS names_for_id FROM g
 """
 
-# Reference SQL: sets of identical detail rows.
+# Equivalent SQL: sets of identical detail rows.
 DUPLICATE_DETAIL_ROWS_SQL = """
 SELECT applicationname, masterappidshort, masterappid, sub_type, current_flag, weekenddate,
        realmid, load_ts, COUNT(*) AS copies
@@ -309,7 +309,7 @@ GROUP BY applicationname, masterappidshort, masterappid, sub_type, current_flag,
 HAVING COUNT(*) >= 2
 """
 
-# Reference SQL: the nine data checks of the weekly load.
+# Equivalent SQL: the nine data checks of the weekly load.
 DETAIL_QUALITY_SUMMARY_SQL = """
 SELECT 'null_masterappid' AS check_name, COUNT(*) FILTER (WHERE masterappid IS NULL) AS n_rows FROM app_conn_detail
 UNION ALL SELECT 'null_weekenddate', COUNT(*) FILTER (WHERE weekenddate IS NULL) FROM app_conn_detail
@@ -329,7 +329,7 @@ UNION ALL SELECT 'late_rows', COUNT(*) FILTER (
   FROM app_conn_detail
 """
 
-# Reference SQL: quarantined detail rows with the first failing check.
+# Equivalent SQL: quarantined detail rows with the first failing check.
 QUARANTINE_DETAIL_ROWS_SQL = """
 SELECT *, CASE WHEN masterappid IS NULL THEN 'null_masterappid'
                WHEN weekenddate IS NULL THEN 'null_weekenddate'
@@ -338,7 +338,7 @@ FROM app_conn_detail
 WHERE masterappid IS NULL OR weekenddate IS NULL OR current_flag IS NULL OR current_flag NOT IN (0, 1)
 """
 
-# Reference SQL: late rows and load times per week.
+# Equivalent SQL: late rows and load times per week.
 LATE_ROWS_BY_WEEK_SQL = """
 SELECT weekenddate, COUNT(*) AS n_rows,
        COUNT(*) FILTER (WHERE load_ts >= CAST(weekenddate + INTERVAL 8 DAY AS TIMESTAMP)) AS late_rows,
@@ -346,7 +346,7 @@ SELECT weekenddate, COUNT(*) AS n_rows,
 FROM app_conn_detail WHERE weekenddate IS NOT NULL GROUP BY weekenddate
 """
 
-# Reference SQL: tokens of one id that differ only by case or outer blanks.
+# Equivalent SQL: tokens of one id that differ only by case or outer blanks.
 TOKEN_VARIANTS_SQL = """
 WITH t AS (
   SELECT masterappid, apptoken, COUNT(*) AS n_rows FROM app_master
@@ -356,7 +356,7 @@ v AS (
 SELECT masterappid, apptoken, variant_count, n_rows FROM v WHERE variant_count >= 2
 """
 
-# Reference SQL: newest-week tier values that miss a report tier by case or blanks.
+# Equivalent SQL: newest-week tier values that miss a report tier by case or blanks.
 NEAR_MISS_TIERS_SQL = f"""
 WITH w AS (
   SELECT sub_type, current_flag,
@@ -405,7 +405,7 @@ def report_reconciliation(detail: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL: per-week reconciliation of the report's live connections.
+# Equivalent SQL: per-week reconciliation of the report's live connections.
 REPORT_RECONCILIATION_SQL = """
 WITH d AS (
   SELECT weekenddate, masterappid, SUM(current_flag) AS live FROM app_conn_detail

@@ -77,7 +77,7 @@ def previous_week(detail: DataFrame) -> Column:
     return F.date_sub(latest_week(detail), 7)
 
 
-# Reference SQL for the report: the newest week over the whole table, the three tiers,
+# Equivalent SQL for the report: the newest week over the whole table, the three tiers,
 # an inner join on the application id, one group per name, short id and token.
 LIVE_CONNECTIONS_SQL = """
 SELECT d.applicationname, d.masterappidshort, m.apptoken,
@@ -91,7 +91,7 @@ WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
 GROUP BY d.applicationname, d.masterappidshort, m.apptoken
 """
 
-# Reference SQL for the report without the master table.
+# Equivalent SQL for the report without the master table.
 WITHOUT_TOKEN_SQL = """
 SELECT applicationname, masterappidshort,
        CAST(SUM(current_flag) AS BIGINT) AS total,
@@ -104,7 +104,7 @@ WHERE sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
 GROUP BY applicationname, masterappidshort
 """
 
-# Reference SQL for the report of the week before the newest.
+# Equivalent SQL for the report of the week before the newest.
 PREVIOUS_WEEK_REPORT_SQL = """
 SELECT d.applicationname, d.masterappidshort, m.apptoken,
        CAST(SUM(d.current_flag) AS BIGINT) AS total,
@@ -117,7 +117,7 @@ WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
 GROUP BY d.applicationname, d.masterappidshort, m.apptoken
 """
 
-# Reference SQL for the row-level projection before grouping.
+# Equivalent SQL for the row-level projection before grouping.
 PAIRED_ROWS_SQL = """
 SELECT d.applicationname, d.masterappidshort, m.apptoken,
        d.current_flag AS total,
@@ -129,7 +129,7 @@ WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
   AND d.weekenddate = (SELECT MAX(weekenddate) FROM app_conn_detail)
 """
 
-# Reference SQL for the report over every stored week.
+# Equivalent SQL for the report over every stored week.
 WEEKLY_HISTORY_SQL = """
 SELECT d.weekenddate, d.applicationname, d.masterappidshort, m.apptoken,
        CAST(SUM(d.current_flag) AS BIGINT) AS total,
@@ -141,7 +141,7 @@ WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial') AND d.weekenddate IS NO
 GROUP BY d.weekenddate, d.applicationname, d.masterappidshort, m.apptoken
 """
 
-# Reference SQL for the per-week history without the master table.
+# Equivalent SQL for the per-week history without the master table.
 WEEKLY_HISTORY_WITHOUT_TOKEN_SQL = """
 SELECT weekenddate, applicationname, masterappidshort,
        CAST(SUM(current_flag) AS BIGINT) AS total,
@@ -156,39 +156,39 @@ GROUP BY weekenddate, applicationname, masterappidshort
 _NEWEST = "(SELECT MAX(weekenddate) FROM app_conn_detail)"
 _TIERS = "('QBO Sub', 'QBO Free', 'QBO Trial')"
 
-# Reference SQL: the detail table as stored.
+# Equivalent SQL: the detail table as stored.
 SCAN_TABLE_SQL = """
 SELECT applicationname, masterappidshort, masterappid, sub_type, current_flag, weekenddate,
        realmid, load_ts
 FROM app_conn_detail
 """
 
-# Reference SQL: the six report input columns.
+# Equivalent SQL: the six report input columns.
 BIND_COLUMNS_SQL = """
 SELECT applicationname, masterappidshort, masterappid, sub_type, current_flag, weekenddate
 FROM app_conn_detail
 """
 
-# Reference SQL: the newest week over the whole table.
+# Equivalent SQL: the newest week over the whole table.
 GLOBAL_MAX_SQL = "SELECT MAX(weekenddate) AS latest_week FROM app_conn_detail"
 
-# Reference SQL: every row of the newest week.
+# Equivalent SQL: every row of the newest week.
 LATEST_SNAPSHOT_SQL = f"SELECT * FROM app_conn_detail WHERE weekenddate = {_NEWEST}"
 
-# Reference SQL: every row of a report tier, any week.
+# Equivalent SQL: every row of a report tier, any week.
 REPORT_TIER_ROWS_SQL = f"SELECT * FROM app_conn_detail WHERE sub_type IN {_TIERS}"
 
-# Reference SQL: rows of the newest week and a report tier.
+# Equivalent SQL: rows of the newest week and a report tier.
 REPORT_ROWS_SQL = (
     f"SELECT * FROM app_conn_detail WHERE weekenddate = {_NEWEST} AND sub_type IN {_TIERS}"
 )
 
-# Reference SQL: every detail row with the token of each matching master row.
+# Equivalent SQL: every detail row with the token of each matching master row.
 JOIN_MASTER_SQL = """
 SELECT d.*, m.apptoken FROM app_conn_detail d JOIN app_master m ON d.masterappid = m.masterappid
 """
 
-# Reference SQL: the flag counted in each tier column, per detail row.
+# Equivalent SQL: the flag counted in each tier column, per detail row.
 TIER_FLAGS_SQL = """
 SELECT sub_type, current_flag,
        CASE WHEN sub_type = 'QBO Sub' THEN current_flag ELSE 0 END AS qbosub,
@@ -197,25 +197,25 @@ SELECT sub_type, current_flag,
 FROM app_conn_detail
 """
 
-# Reference SQL: the report's grouped total.
+# Equivalent SQL: the report's grouped total.
 GROUPED_SUM_SQL = f"SELECT applicationname, masterappidshort, apptoken, total FROM ({LIVE_CONNECTIONS_SQL})"
 
-# Reference SQL: the report's per-tier sums.
+# Equivalent SQL: the report's per-tier sums.
 CONDITIONAL_SUMS_SQL = (
     f"SELECT applicationname, masterappidshort, apptoken, qbosub, qbofree, qbotrial FROM ({LIVE_CONNECTIONS_SQL})"
 )
 
-# Reference SQL: the number of report rows.
+# Equivalent SQL: the number of report rows.
 REPORT_ROW_COUNT_SQL = f"SELECT COUNT(*) AS report_rows FROM ({LIVE_CONNECTIONS_SQL})"
 
-# Reference SQL: report rows with their place in name order.
+# Equivalent SQL: report rows with their place in name order.
 NAME_ORDER_POSITIONS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY applicationname ASC NULLS FIRST,
          masterappidshort ASC NULLS FIRST, apptoken ASC NULLS FIRST) AS INTEGER) AS position, *
 FROM ({LIVE_CONNECTIONS_SQL})
 """
 
-# Reference SQL: report rows with their place in file order (total compared as text).
+# Equivalent SQL: report rows with their place in file order (total compared as text).
 FILE_ORDER_POSITIONS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY CAST(total AS VARCHAR) ASC NULLS FIRST,
          applicationname ASC NULLS FIRST, masterappidshort ASC NULLS FIRST,
@@ -223,7 +223,7 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY CAST(total AS VARCHAR) ASC NULLS FIRST,
 FROM ({LIVE_CONNECTIONS_SQL})
 """
 
-# Reference SQL: the report rendered as text.
+# Equivalent SQL: the report rendered as text.
 REPORT_AS_TEXT_SQL = f"""
 SELECT applicationname, masterappidshort, apptoken, CAST(total AS VARCHAR) AS total,
        CAST(qbosub AS VARCHAR) AS qbosub, CAST(qbofree AS VARCHAR) AS qbofree,
@@ -231,7 +231,7 @@ SELECT applicationname, masterappidshort, apptoken, CAST(total AS VARCHAR) AS to
 FROM ({LIVE_CONNECTIONS_SQL})
 """
 
-# Reference SQL: the text report under the export headers.
+# Equivalent SQL: the text report under the export headers.
 EXPORT_LAYOUT_SQL = f"""
 SELECT applicationname AS application_name, masterappidshort AS appid,
        apptoken AS application_token, total, qbosub AS qbo_sub, qbofree AS qbo_free,

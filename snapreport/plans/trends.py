@@ -201,7 +201,7 @@ def report_all_tiers_wide(detail: DataFrame, master: DataFrame) -> DataFrame:
 
 _NEWEST = "(SELECT MAX(weekenddate) FROM app_conn_detail)"
 
-# Reference SQL: rows and live connections per week and stored tier.
+# Equivalent SQL: rows and live connections per week and stored tier.
 WEEKLY_TIER_TOTALS_SQL = """
 SELECT weekenddate, sub_type, COUNT(*) AS n_rows, CAST(SUM(current_flag) AS BIGINT) AS live
 FROM app_conn_detail GROUP BY weekenddate, sub_type
@@ -214,7 +214,7 @@ WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial') AND d.weekenddate = {we
 GROUP BY d.applicationname, d.masterappidshort, m.apptoken
 """
 
-# Reference SQL: newest week's total against the week before, per report key.
+# Equivalent SQL: newest week's total against the week before, per report key.
 WEEK_OVER_WEEK_CHANGE_SQL = f"""
 WITH l AS ({_REPORT_FOR_WEEK.format(week=_NEWEST)}),
 p AS ({_REPORT_FOR_WEEK.format(week=f"CAST({_NEWEST} - INTERVAL 7 DAY AS DATE)")})
@@ -229,7 +229,7 @@ FROM l FULL OUTER JOIN p
  AND l.apptoken IS NOT DISTINCT FROM p.apptoken
 """
 
-# Reference SQL: application ids live in the previous week and not in the newest.
+# Equivalent SQL: application ids live in the previous week and not in the newest.
 APPS_DROPPED_LATEST_WEEK_SQL = f"""
 WITH r AS (
   SELECT masterappid, weekenddate, current_flag FROM app_conn_detail
@@ -253,7 +253,7 @@ WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
 GROUP BY d.applicationname, d.masterappidshort, m.apptoken
 """
 
-# Reference SQL: the ten report rows with the most live connections.
+# Equivalent SQL: the ten report rows with the most live connections.
 TOP_APPS_LATEST_WEEK_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, applicationname ASC NULLS FIRST,
                                masterappidshort ASC NULLS FIRST, apptoken ASC NULLS FIRST) AS INTEGER) AS rank,
@@ -262,7 +262,7 @@ FROM ({_REPORT_SQL}) r WHERE total IS NOT NULL
 ORDER BY rank LIMIT 10
 """
 
-# Reference SQL: each report tier's share of the newest week's live connections.
+# Equivalent SQL: each report tier's share of the newest week's live connections.
 TIER_SHARE_LATEST_WEEK_SQL = f"""
 WITH t(sub_type) AS (VALUES ('QBO Sub'), ('QBO Free'), ('QBO Trial')),
 s AS (
@@ -274,7 +274,7 @@ SELECT sub_type, live,
 FROM s
 """
 
-# Reference SQL: newest-week live connections per report key and stored tier.
+# Equivalent SQL: newest-week live connections per report key and stored tier.
 LIVE_BY_TIER_LONG_SQL = f"""
 SELECT d.applicationname, d.masterappidshort, m.apptoken, d.sub_type,
        CAST(SUM(d.current_flag) AS BIGINT) AS live
@@ -283,7 +283,7 @@ WHERE d.weekenddate = {_NEWEST}
 GROUP BY d.applicationname, d.masterappidshort, m.apptoken, d.sub_type
 """
 
-# Reference SQL: exact distinct live companies per application id in the newest week.
+# Equivalent SQL: exact distinct live companies per application id in the newest week.
 DISTINCT_REALMS_PER_APP_SQL = f"""
 SELECT masterappid, COUNT(DISTINCT realmid) AS live_realms, COUNT(*) AS live_rows
 FROM app_conn_detail

@@ -1,4 +1,4 @@
-"""Audit, data-quality and trend jobs against their reference SQL."""
+"""Audit, data-quality and trend jobs against their equivalent SQL."""
 
 from __future__ import annotations
 

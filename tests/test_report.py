@@ -1,4 +1,4 @@
-"""The live-connections report against its reference SQL on the stored test tables."""
+"""The live-connections report against its equivalent SQL on the stored test tables."""
 
 from __future__ import annotations
 
