@@ -81,7 +81,7 @@ EXPORT_FILE_PREFIX = "Appliveconnections-"
 EXPORT_STAMP_PATTERN = "dd-MM-yyyy-HH-mm-ss"
 EXPORT_FILE_SUFFIX = ".csv"
 
-# Statement timeout shipped with the original job, in seconds (0 means no limit).
+# Default statement timeout of the weekly extract, in seconds (0 means no limit).
 DEFAULT_STATEMENT_TIMEOUT_S = 100000
 
 

@@ -38,7 +38,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_equivalent_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     if not os.path.isdir(tables):
         pytest.skip(f"no {scale} tables")
