@@ -6,8 +6,13 @@ drifted fails loudly at read time instead of being silently coerced into the rep
 
 from __future__ import annotations
 
+import os
+import urllib.parse
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,14 +56,70 @@ def check_stored_types(stored: T.StructType, declared: T.StructType, path: str)
             )
 
 
+# Stored Parquet (Arrow) types accepted for each declared Spark type.
+_ARROW_TYPES = {
+    T.StringType(): lambda t: pa.types.is_string(t) or pa.types.is_large_string(t),
+    T.LongType(): pa.types.is_int64,
+    T.IntegerType(): pa.types.is_int32,
+    T.DateType(): pa.types.is_date32,
+    T.TimestampNTZType(): lambda t: pa.types.is_timestamp(t) and t.tz is None and t.unit in ("ms", "us"),
+}
+
+
+def _local_footer_schema(path: str) -> pa.Schema | None:
+    """The Arrow schema in the footer of the first data file at a local ``path``, else None."""
+    parsed = urllib.parse.urlsplit(path)
+    if parsed.scheme not in ("", "file"):
+        return None
+    local = parsed.path if parsed.scheme else path
+    if os.path.isdir(local):
+        names = sorted(n for n in os.listdir(local) if not n.startswith(("_", ".")))
+        files = [os.path.join(local, n) for n in names if os.path.isfile(os.path.join(local, n))]
+        if not files:
+            return None
+        local = files[0]
+    elif not os.path.isfile(local):
+        return None
+    return pq.read_schema(local)
+
+
+def check_footer_types(stored: pa.Schema, declared: T.StructType, path: str) -> bool:
+    """Like :func:`check_stored_types` on an Arrow footer schema.
+
+    Returns False when a declared type has no known Parquet counterpart, so the caller
+    falls back to Spark's own schema reading.
+    """
+    by_name = {f.name.lower(): f for f in stored}
+    for field in declared.fields:
+        accepts = _ARROW_TYPES.get(field.dataType)
+        if accepts is None:
+            return False
+        found = by_name.get(field.name.lower())
+        if found is None:
+            raise SchemaMismatchError(f"{path}: column {field.name} is missing")
+        if not accepts(found.type):
+            raise SchemaMismatchError(
+                f"{path}: column {field.name} is stored as {found.type}, "
+                f"declared {field.dataType.simpleString()}"
+            )
+    return True
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` as the declared columns, after checking the stored types.
 
-    The stored schema comes from the file footers; a column stored with another type
-    fails here instead of being widened or coerced by the reader. The declared
-    columns are then selected by name, in declared order, so column pruning and
-    filter pushdown reach the scan.
+    The stored types come from a file footer; a column stored with another type fails
+    here instead of being widened or coerced by the reader (Spark would silently read
+    an int column as bigint). On a local file system the footer is read directly
+    (metadata only); elsewhere Spark's schema reading is used. The declared columns are
+    selected by name, in declared order, so column pruning and filter pushdown reach
+    the scan.
     """
+    footer = _local_footer_schema(path)
+    if footer is not None and check_footer_types(footer, schema, path):
+        names = [f.name for f in footer]
+        if [n.lower() for n in names] == [f.name.lower() for f in schema.fields]:
+            return spark.read.schema(schema).parquet(path)
     df = spark.read.parquet(path)
     stored = df.schema
     check_stored_types(stored, schema, path)
