@@ -42,3 +42,15 @@ def join_dimension(
 def master_tokens(master: DataFrame, key: str = "masterappid") -> DataFrame:
     """The two master columns the report needs, NULL keys removed (they never join)."""
     return master.select(key, "apptoken").where(F.col(key).isNotNull())
+
+
+def without_match(rows: DataFrame, keys: DataFrame, key: str = "masterappid") -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is NULL or absent from ``keys`` (distinct keys).
+
+    Written as a left outer join on the distinct keys plus a NULL test rather than a
+    left anti join, because the optimizer moves an anti join below an aggregation on
+    the same key: the audits aggregate the detail per key first, and that order is
+    what keeps raw rows of a hot key out of the join's shuffle.
+    """
+    marked = keys.select(key, F.lit(True).alias("_matched"))
+    return rows.join(marked, key, "left").where(F.col("_matched").isNull()).drop("_matched")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapreport.functions.tiers import fold_tier, is_report_tier
+from snapreport.operators.join import without_match
 from snapreport.operators.snapshot import latest_week, report_rows
 from snapreport.schema import REPORT_TIERS
 
@@ -24,13 +25,14 @@ def unmatched_applications(detail: DataFrame, master: DataFrame) -> DataFrame:
     """Newest-week report-tier rows the report loses: NULL or unmatched application id.
 
     One row per (masterappid, applicationname, masterappidshort) with the rows lost and
-    their summed live flag. A left anti join keeps NULL ids, which match nothing.
+    their summed live flag. Rows are summed per group first; then groups whose id has
+    no master row (or is NULL, which matches nothing) are kept.
     """
     keys = ["masterappid", "applicationname", "masterappidshort"]
     grouped = report_rows(detail).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("current_flag").alias("live")
     )
-    return grouped.join(master_keys(master), "masterappid", "left_anti").select(*keys, "n_rows", "live")
+    return without_match(grouped, master_keys(master)).select(*keys, "n_rows", "live")
 
 
 def duplicate_master_keys(master: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def master_without_detail(detail: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy("masterappid")
         .agg(F.count(F.lit(1)).alias("master_rows"))
     )
-    return counted.join(detail_ids, "masterappid", "left_anti")
+    return without_match(counted, detail_ids)
 
 
 def app_identity_conflicts(detail: DataFrame) -> DataFrame:
@@ -132,10 +134,11 @@ def detail_quality_summary(detail: DataFrame, master: DataFrame) -> DataFrame:
     """Rows failing each basic check of the weekly load, one row per check.
 
     One aggregation per application id counts the rows and the seven row-level checks;
-    summing it gives those checks, and its ids without a master row (an anti join of
-    one row per id) give ``no_master_row``, so both come from one scan (the two uses
-    share one shuffle). ``repeated_rows`` counts the rows beyond the first of each
-    set of identical rows, from a grouping by every column.
+    the per-id rows are marked with whether the id has a master row, and one final
+    aggregation sums the seven checks and the rows of unmatched non-NULL ids
+    (``no_master_row``), so all eight come from one scan. ``repeated_rows`` counts the
+    rows beyond the first of each set of identical rows, from a grouping by every
+    column.
     """
     flag = F.col("current_flag")
     tier = F.col("sub_type")
@@ -151,20 +154,20 @@ def detail_quality_summary(detail: DataFrame, master: DataFrame) -> DataFrame:
     per_id = detail.groupBy("masterappid").agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(n) for n, c in checks.items()]
     )
-    simple = per_id.agg(*[F.sum(n).alias(n) for n in checks])
-    simple_rows = simple.select(
+    marked = per_id.join(
+        master_keys(master).select("masterappid", F.lit(True).alias("_matched")), "masterappid", "left"
+    )
+    unmatched = F.col("masterappid").isNotNull() & F.col("_matched").isNull()
+    totals = marked.agg(
+        *[F.sum(n).alias(n) for n in checks],
+        F.sum(F.when(unmatched, F.col("_n"))).alias("no_master_row"),
+    )
+    names = [*checks, "no_master_row"]
+    counted = totals.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_rows")) for n in checks])
+            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_rows")) for n in names])
         ).alias("c")
     ).select("c.check_name", F.coalesce(F.col("c.n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
-    no_master = (
-        per_id.where(F.col("masterappid").isNotNull())
-        .join(master_keys(master), "masterappid", "left_anti")
-        .agg(
-            F.lit("no_master_row").alias("check_name"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        )
-    )
     repeated = (
         detail.groupBy(*detail.columns)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -173,7 +176,7 @@ def detail_quality_summary(detail: DataFrame, master: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("n_rows"),
         )
     )
-    return simple_rows.unionByName(no_master).unionByName(repeated)
+    return counted.unionByName(repeated)
 
 
 def quarantine_reason():
