@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 import tempfile
 
 from fixtures import DETAIL_ROWS, EXPECTED_REPORT, detail_df, master_df
@@ -11,10 +12,15 @@ from fixtures import DETAIL_ROWS, EXPECTED_REPORT, detail_df, master_df
 from compare import assert_same_rows, spark_rows
 from snapreport.plans import report, trends
 from snapreport.sinks.delivery import FolderTransport
+from pyspark import cloudpickle
+
 from snapreport.streaming import live_report, tier_totals
 
 W, OLD = dt.date(2015, 9, 5), dt.date(2015, 8, 29)
 
+# Test helpers defined here run inside micro-batches; ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def new_dir(prefix):
     return tempfile.mkdtemp(prefix=f"snapreport-{prefix}-")
@@ -88,3 +94,41 @@ def test_export_each_new_week(spark):
     assert len([n for n in os.listdir(inbox) if n.endswith(".json")]) == 2
     batch_report = report.live_connections(detail_df(spark, [r for p in parts for r in p]), master_df(spark))
     assert_same_rows(spark_rows(live_report.read_live_connections(spark, state)), spark_rows(batch_report))
+
+
+class FailOnce:
+    """Makes the first export fail, as a driver lost in the middle of a micro-batch."""
+
+    def __init__(self, marker):
+        self.marker = marker
+
+    def __call__(self, week):
+        if not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            raise RuntimeError("stopped in the middle of a batch")
+        return dt.datetime.combine(week, dt.time(23, 0))
+
+
+def test_failed_batch_is_replayed_once(spark):
+    source, state, ckpt = new_dir("src"), new_dir("state"), new_dir("ckpt")
+    out, inbox = new_dir("out"), new_dir("inbox")
+    for i, rows in enumerate(batches()):
+        drop_file(spark, rows, source, i)
+    clock = FailOnce(os.path.join(new_dir("marker"), "failed"))
+
+    def run():
+        return live_report.run_export_each_new_week(
+            spark, source, master_df(spark), state, ckpt, out, "http://sink.invalid/u",
+            transport=FolderTransport(inbox), run_time=clock, max_files_per_trigger=1,
+        )
+
+    q = run()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    run().awaitTermination()
+    log = live_report.read_export_log(spark, state).collect()
+    assert sorted(r.weekenddate for r in log) == [OLD, W]
+    assert_same_rows(spark_rows(live_report.read_live_connections(spark, state)), EXPECTED_REPORT)
