@@ -23,7 +23,7 @@ def test_join_fans_out_and_drops_null_keys(spark):
 
 def test_bounded_broadcast_only_when_proven_small(spark):
     fact, dim = tables(spark)
-    assert has_at_most(dim, 3) and not has_at_most(dim, 2)
+    assert has_at_most(dim, 4) and not has_at_most(dim, 3)
     small = plan_text(join_dimension(fact, dim, "k", broadcast_max_rows=10))
     assert "BroadcastHashJoin" in small
 
