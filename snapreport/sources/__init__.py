@@ -1,5 +1,6 @@
 """Sources: Parquet tables and relational databases."""
 
+from snapreport.sources.database import live_connections_from_db, read_detail_db, read_master_db, read_table
 from snapreport.sources.files import (
     MissingColumnError,
     SchemaMismatchError,
@@ -12,6 +13,10 @@ from snapreport.sources.files import (
 )
 
 __all__ = [
+    "live_connections_from_db",
+    "read_detail_db",
+    "read_master_db",
+    "read_table",
     "MissingColumnError",
     "SchemaMismatchError",
     "bind_columns",
