@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapreport.functions.tiers import is_report_tier, tier_measures
 from snapreport.operators.aggregate import tier_sums, tier_sums_through_join
 from snapreport.operators.join import join_dimension, master_tokens
-from snapreport.operators.snapshot import latest_week, report_rows
+from snapreport.operators.snapshot import report_rows
 from snapreport.schema import REPORT_KEYS, REPORT_TIERS
 
 def live_connections(
@@ -73,8 +73,12 @@ def weekly_history_without_token(detail: DataFrame) -> DataFrame:
 
 
 def previous_week(detail: DataFrame) -> Column:
-    """The week before the newest one (newest week minus 7 days)."""
-    return F.date_sub(latest_week(detail), 7)
+    """The week before the newest one (newest week minus 7 days), as a scalar subquery.
+
+    Computing the subtraction inside the subquery keeps the value a plain scalar
+    subquery, which Spark pushes into the scan like the newest week itself.
+    """
+    return detail.select(F.date_sub(F.max("weekenddate"), 7)).scalar()
 
 
 # Equivalent SQL for the report: the newest week over the whole table, the three tiers,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,27 @@ from snapreport.functions.tiers import is_report_tier, tier_measure
 from snapreport.operators.aggregate import sums_through_join, tier_sums_through_join
 from snapreport.operators.join import has_at_most
 from snapreport.operators.ordering import name_order, top_k
-from snapreport.operators.snapshot import latest_week, report_rows
+from snapreport.operators.snapshot import latest_week, latest_week_value, report_rows
 from snapreport.schema import REPORT_KEYS, REPORT_TIERS
 
 # Most distinct tier values a wide report spreads into columns.
 MAX_WIDE_TIERS = 1000
 
 
+def two_weeks(detail: DataFrame, column: str = "weekenddate"):
+    """Condition for rows of the newest week or the week before, and the two weeks.
+
+    The newest week is fetched as one scalar and both weeks are applied as literal
+    dates, so the filter is pushed into the scan (an OR or range over scalar
+    subqueries is not). With no dated row, the condition is false.
+    """
+    newest = latest_week_value(detail, column)
+    if newest is None:
+        return F.lit(False), None, None
+    previous = newest - dt.timedelta(days=7)
+    return F.col(column).isin(newest, previous), F.lit(newest), F.lit(previous)
+
+
 def weekly_tier_totals(detail: DataFrame) -> DataFrame:
     """Rows and live connections per week and stored tier value, NULL a value in both."""
     return detail.groupBy("weekenddate", "sub_type").agg(
@@ -29,11 +45,8 @@ def week_over_week_change(detail: DataFrame, master: DataFrame) -> DataFrame:
     Both weeks come from one scan and one aggregation keyed by week; a second grouping
     lines the two weeks up per key, so no outer join on nullable keys is needed.
     """
-    w = latest_week(detail)
-    p = F.date_sub(w, 7)
-    rows = detail.where(
-        ((F.col("weekenddate") == w) | (F.col("weekenddate") == p)) & is_report_tier()
-    )
+    in_weeks, w, p = two_weeks(detail)
+    rows = detail.where(in_weeks & is_report_tier())
     weekly = tier_sums_through_join(rows, master, ["weekenddate", *REPORT_KEYS])
     return weekly.groupBy(*REPORT_KEYS).agg(
         F.max(F.when(F.col("weekenddate") == w, F.col("total"))).alias("total_latest"),
@@ -46,13 +59,8 @@ def week_over_week_change(detail: DataFrame, master: DataFrame) -> DataFrame:
 
 def apps_dropped_latest_week(detail: DataFrame) -> DataFrame:
     """Application ids live in the week before the newest and with no live row in the newest."""
-    w = latest_week(detail)
-    p = F.date_sub(w, 7)
-    rows = detail.where(
-        F.col("masterappid").isNotNull()
-        & is_report_tier()
-        & ((F.col("weekenddate") == w) | (F.col("weekenddate") == p))
-    )
+    in_weeks, w, p = two_weeks(detail)
+    rows = detail.where(F.col("masterappid").isNotNull() & is_report_tier() & in_weeks)
     per_app = rows.groupBy("masterappid").agg(
         F.sum(F.when(F.col("weekenddate") == p, F.col("current_flag"))).alias("previous_live"),
         F.count_if((F.col("weekenddate") == w) & (F.col("current_flag") == 1)).alias("latest_live_rows"),

@@ -62,3 +62,11 @@ def test_distinct_count_spreads_hot_key(spark, tables):
     plan = plan_text(trends.distinct_realms_per_app(spark, tables))
     parts = [ln for ln in plan.split("\n") if "hashpartitioning(" in ln]
     assert any("masterappid" in ln and "realmid" in ln for ln in parts)
+
+
+@pytest.mark.parametrize("job", [reports.report_as_of_week, trends.week_over_week_change,
+                                 trends.apps_dropped_latest_week])
+def test_week_filters_reach_the_scan(spark, tables, job):
+    detail_scan = [s for s in scan_sections(plan_text(job(spark, tables))) if "sub_type" in s][0]
+    pushed = [ln for ln in detail_scan.split("\n") if ln.startswith("PushedFilters")][0]
+    assert "EqualTo(weekenddate,ScalarSubquery" in pushed or "In(weekenddate, [" in pushed
