@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -313,6 +314,7 @@ def export_scheduled_runs(
     tables_dir: str,
     out_root: str | None = None,
     transport=None,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Run the weekly export for every scheduled run: own time, folder and address.
 
@@ -334,10 +336,15 @@ def export_scheduled_runs(
     written: dict[str, str] = {}
     if n > 0:
         lines = export_lines(report, total_as_text_order())
-        for r in schedule:
-            if r["file_path"] not in written:
-                folder = f"{out_root}/{r['file_path'].rsplit('/', 1)[0]}"
-                written[r["file_path"]] = write_single_csv(spark, lines, folder, r["file_name"])
+        targets = {r["file_path"]: r["file_name"] for r in schedule}
+
+        def write(path: str) -> tuple[str, str]:
+            folder = f"{out_root}/{path.rsplit('/', 1)[0]}"
+            return path, write_single_csv(spark, lines, folder, targets[path])
+
+        # Each distinct file is its own Spark job; a few are submitted at a time.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(targets)))) as pool:
+            written = dict(pool.map(write, sorted(targets)))
         deliver_and_keep(
             spark,
             [(written[r["file_path"]], r["upload_url"]) for r in schedule],
