@@ -232,3 +232,13 @@ def test_awkward_values_round_trip(spark):
         assert encoded in data, encoded
     back = {r.appid: r.application_name for r in exports.read_back(spark, result.files).collect()}
     assert back == {f"s{i}": (n if n else None) for i, n in enumerate(names)}
+
+
+def test_skip_empty_job_for_a_week_without_rows(spark):
+    tables = write_tables(spark, new_dir("tables"))
+    for week, expected in (("1999-01-02", (0, 0, 0)), ("2015-09-05", (8, 1, 1)), (None, (8, 1, 1))):
+        out, inbox = new_dir("out"), new_dir("inbox")
+        got = exports.sink_skip_empty(spark, tables, week=week, folder=out, transport=FolderTransport(inbox))
+        assert tuple(got.first()) == expected
+        assert len(visible(out)) == expected[1]
+        assert len([n for n in os.listdir(inbox) if n.endswith(".json")]) == expected[2]
