@@ -86,6 +86,11 @@ class Storage:
         if not fs.rename(s, d):
             raise OSError(f"could not move {src} to {dst}")
 
+    def set_modified(self, path: str, millis: int) -> None:
+        """Set a file's modification time (file streams pick up new files in that order)."""
+        fs, p = self._path(path)
+        fs.setTimes(p, int(millis), -1)
+
     def delete_tree(self, path: str) -> None:
         """Remove a folder this process created (staging output)."""
         fs, p = self._path(path)
