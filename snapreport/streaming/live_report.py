@@ -110,12 +110,17 @@ def run_live_connections(
     report_dir = f"{state_dir.rstrip('/')}/report"
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        stored = read_latest(spark, groups_dir, GROUP_SCHEMA, before=batch_id)
-        old_week = None if stored is None else stored.agg(F.max("weekenddate")).first()[0]
-        if stored is None and changed.isEmpty():
-            return
-        merged = merge_groups(stored, changed.select(*GROUP_SCHEMA.fieldNames()))
-        write_version(merged, groups_dir, batch_id)
+        # The batch is used by several actions below; keep it instead of re-running
+        # the stateful step for each of them.
+        changed = changed.select(*GROUP_SCHEMA.fieldNames()).persist()
+        try:
+            stored = read_latest(spark, groups_dir, GROUP_SCHEMA, before=batch_id)
+            old_week = None if stored is None else stored.agg(F.max("weekenddate")).first()[0]
+            if stored is None and changed.isEmpty():
+                return
+            write_version(merge_groups(stored, changed), groups_dir, batch_id)
+        finally:
+            changed.unpersist()
         groups = read_latest(spark, groups_dir, GROUP_SCHEMA)
         write_version(report_from_groups(groups, master), report_dir, batch_id)
         week = groups.agg(F.max("weekenddate")).first()[0]
