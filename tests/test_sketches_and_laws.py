@@ -109,3 +109,14 @@ def test_history_week_equals_as_of_week(spark):
     week = reports.agg_global_max(spark, d).select(F.date_sub("latest_week", 7)).first()[0]
     hist = reports.weekly_history_report(spark, d).where(F.col("weekenddate") == F.lit(week)).drop("weekenddate")
     assert_same_rows(spark_rows(hist), spark_rows(prev))
+
+
+def test_approx_distinct_ignores_repeated_rows(spark):
+    from snapreport.plans import trends as trend_plans
+    from snapreport.sources.files import read_detail
+
+    detail = read_detail(spark, tables("sf0.01"))
+    once = {r.masterappid: r.approx_realms for r in trend_plans.approx_distinct_realms_per_app(detail).collect()}
+    twice = {r.masterappid: r.approx_realms
+             for r in trend_plans.approx_distinct_realms_per_app(detail.unionByName(detail)).collect()}
+    assert once == twice
