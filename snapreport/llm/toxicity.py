@@ -25,6 +25,11 @@ PREFIX_CHARS = 5
 #: A feature counts if so many sampled texts have it and its link to the label is so many deviations strong.
 MIN_TEXTS, MIN_DEVIATIONS = 5, 4.0
 
+#: Log odds from which a feature alone makes a text suspect.
+SUSPECT_ODDS = 4.0
+#: The feature of a text that has any feature tied to toxic texts: one slur is enough.
+ANY = "?"
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -34,14 +39,33 @@ def features(text: str) -> set[str]:
     return words | {w[:PREFIX_CHARS] + "*" for w in words if len(w) > PREFIX_CHARS}
 
 
+def different_texts(found: list[set[str]]) -> list[int]:
+    """Positions of texts that do not share their longest words with an earlier one.
+
+    Copies of one toxic text would make each of its words look toxic.
+    """
+    seen: set[str] = set()
+    chosen = []
+    for i, fs in enumerate(found):
+        longest = sorted(fs, key=lambda f: (-len(f), f))[:3]
+        if len(longest) < 3 or seen.isdisjoint(longest):
+            chosen.append(i)
+        seen.update(longest)
+    return chosen
+
+
 @dataclass
 class SeverityModel:
     weights: dict[str, float]
+    suspect: frozenset[str]
     thresholds: np.ndarray
 
     def above(self, text: str | None) -> np.ndarray:
         """P(grade > k) for each k."""
-        score = sum(self.weights[f] for f in features(text or "") & self.weights.keys())
+        found = features(text or "") & self.weights.keys()
+        score = sum(self.weights[f] for f in sorted(found))
+        if not found.isdisjoint(self.suspect):
+            score += self.weights[ANY]
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -500, 500)))
 
 
@@ -71,9 +95,11 @@ def severity_grades(found: list[set[str]], toxic: np.ndarray, told: dict[str, fl
 
 def fit(found: list[set[str]], grades: np.ndarray, told: dict[str, float], steps: int = 400, decay: float = 1e-3) -> SeverityModel:
     """Maximum likelihood of the cumulative-link model by gradient steps (Adam) from zero weights."""
-    names = sorted(told)
+    suspect = frozenset(f for f, odds in told.items() if odds > SUSPECT_ODDS)
+    names = sorted([*told, ANY])
     at = {f: i for i, f in enumerate(names)}
-    pairs = [(r, at[f]) for r, fs in enumerate(found) for f in fs if f in at]
+    pairs = [(r, at[f]) for r, fs in enumerate(found) for f in sorted(fs & told.keys())]
+    pairs += [(r, at[ANY]) for r, fs in enumerate(found) if not fs.isdisjoint(suspect)]
     row, col = np.array(pairs, np.int64).reshape(-1, 2).T
     top = max(1, int(grades.max(initial=0)))
     n = max(len(found), 1)
@@ -99,7 +125,7 @@ def fit(found: list[set[str]], grades: np.ndarray, told: dict[str, float], steps
         square = 0.99 * square + 0.01 * back**2
         values = values - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values[len(names) :] = np.maximum.accumulate(values[len(names) :] + 1e-6 * np.arange(top))
-    return SeverityModel({f: float(w) for f, w in zip(names, values) if w}, values[len(names) :])
+    return SeverityModel(dict(zip(names, values.tolist())), suspect, values[len(names) :])
 
 
 def train_severity(
@@ -123,8 +149,10 @@ def train_severity(
     rows.sort(key=lambda r: (str(r["id"]), r["toxic"], r["content"]))
     toxic = np.array([r["toxic"] for r in rows], bool)
     if not toxic.any() or toxic.all():
-        return SeverityModel({}, np.array([np.inf]))
+        return SeverityModel({}, frozenset(), np.array([np.inf]))
     found = [features(r["content"]) for r in rows]
+    chosen = different_texts(found)
+    found, toxic = [found[i] for i in chosen], toxic[chosen]
     told = telling_features(found, toxic)
     return fit(found, severity_grades(found, toxic, told), told)
 
