@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapreport.llm import exact_dedup, html_text, language_id, mixing, packing, quality, simhash, toxicity
+from snapreport.llm import exact_dedup, html_text, language_id, mixing, packing, quality, repeated_spans, simhash, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(
         read(spark, tables_dir, "documents"), carry={"text_sha256": exact_dedup.full_hash("text")}
     )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too, with a checksum."""
+    cut = repeated_spans.remove_repeated_spans(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
