@@ -36,6 +36,12 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=2)
+def _encoder(definition: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so what it knows is kept."""
+    return WordEncoder(definition, end_id)
+
+
 class WordEncoder:
     """Ids of whole texts for a byte-pair tokenizer that never joins text across blanks.
 
@@ -138,7 +144,7 @@ def pack_documents(
         definition = f.read()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(definition, end_id)
+        encoder = _encoder(definition, end_id)
         first = TaskContext.get().partitionId() << 40
         ids: list[bytes] = []
         names: list = []
