@@ -15,6 +15,7 @@ Bit tables only spare work: a bit shared by chance lists a run too many and chan
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,38 +28,39 @@ MIN_BYTES = 200
 #: Bits of each table of marks (8 MB).
 TABLE_BITS = 1 << 26
 
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_PLACES = np.random.default_rng(11).integers(1, 1 << 63, MIN_BYTES, np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    h = a * _A
-    h += b
-    h ^= h >> np.uint64(32)
-    h *= _B
-    h ^= h >> np.uint64(29)
-    return h
-
-
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the string of ``length`` bytes at each place, put together from halves."""
-    power = _mix(data.astype(np.uint64), np.uint64(1))
-    size, done, covered = 1, None, 0
-    while True:
-        if length & size:
-            done = power if done is None else _mix(done[: len(power) - covered], power[covered:])
-            covered += size
-        if covered == length:
-            return done
-        power = _mix(power[:-size], power[size:])
-        size *= 2
+_RANDOM = np.random.default_rng(11)
+_BYTES = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
+_PLACES = _RANDOM.integers(1, 1 << 63, MIN_BYTES, np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _mix(a: np.ndarray) -> np.ndarray:
+    a = a ^ (a >> np.uint64(32))
+    a *= _MIX
+    a ^= a >> np.uint64(29)
+    return a
+
+
+@lru_cache(maxsize=8)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64."""
+    up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
 def runs(data: np.ndarray, length: int = MIN_BYTES) -> tuple[np.ndarray, ...]:
-    """Per run: first place, number of places, hash of the anchor, hash of the run's text; and the hash of each string."""
+    """Per run: first place, number of places, hash of the anchor, hash of the run's text; and the hash of each string.
+
+    The hash of a string comes from two sums over the text before its end and before its start.
+    """
     half = length // 2
-    parts = string_hashes(data, half)
-    whole = _mix(parts[:-half], parts[half:])
+    up, down = _powers(1 << max(16, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
+    parts = _mix((sums[half:] - sums[:-half]) * down[: len(data) - half + 1])
+    whole = (sums[length:] - sums[:-length]) * down[: len(data) - length + 1]
     low = (parts & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(parts), dtype=np.uint64)
     size = 1
     while 2 * size <= half + 1:
@@ -69,7 +71,7 @@ def runs(data: np.ndarray, length: int = MIN_BYTES) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     n = np.diff(np.append(first, len(whole)))
     place = np.arange(len(whole)) - np.repeat(first, n)
-    text = _mix(np.add.reduceat(whole * _PLACES[place], first), n.astype(np.uint64))
+    text = _mix(np.add.reduceat(whole * _PLACES[place], first) + n.astype(np.uint64))
     return first, n, parts[anchor[first]], text, whole
 
 
@@ -111,7 +113,7 @@ def repeated_spans(docs: DataFrame, doc_id: str, text: str, length: int = MIN_BY
     repeated = _table(again, table_bits)
 
     def places(salt: int, first: np.ndarray) -> np.ndarray:
-        return _mix(first.astype(np.uint64), np.uint64(salt & 0xFFFFFFFFFFFFFFFF))
+        return _mix(first.astype(np.uint64) * _MIX + np.uint64(salt & 0xFFFFFFFFFFFFFFFF))
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,21 +139,26 @@ def repeated_spans(docs: DataFrame, doc_id: str, text: str, length: int = MIN_BY
     differ = (
         texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("times").alias("least")).where("texts > 1 and least = 1")
     )
-    compared = _table(texts.join(differ, "anchor").select(F.col("place").alias("v")), table_bits)
-
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, salt, content in batch.itertuples(index=False):
-                first, n, _, _, whole = runs(_bytes(content), length)
-                on = np.repeat(_marked(compared.value, places(salt, first)), n)
-                if on.any():
-                    yield pd.DataFrame(
-                        {"doc": [doc] * int(on.sum()), "start": np.flatnonzero(on), "hash": whole[on].view(np.int64)}
-                    )
-
-    single = known.mapInPandas(strings, f"doc {kind}, start int, hash long")
-    twice = single.groupBy("hash").count().where("count > 1").select("hash")
-    in_part = single.join(twice, "hash").select("doc", "start", (F.col("start") + length).alias("end"))
+    compared = texts.join(differ, "anchor").select("times", F.col("place").alias("v"))
+
+    def strings(chosen: DataFrame) -> DataFrame:
+        """The strings of the runs at the chosen places."""
+        table = _table(chosen, table_bits)
+
+        def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for doc, salt, content in batch.itertuples(index=False):
+                    first, n, _, _, whole = runs(_bytes(content), length)
+                    on = np.repeat(_marked(table.value, places(salt, first)), n)
+                    if on.any():
+                        yield pd.DataFrame(
+                            {"doc": [doc] * int(on.sum()), "start": np.flatnonzero(on), "hash": whole[on].view(np.int64)}
+                        )
+
+        return known.mapInPandas(hashed, f"doc {kind}, start int, hash long")
+
+    twice = strings(compared).groupBy("hash").count().where("count > 1").select("hash")
+    in_part = strings(compared.where("times = 1")).join(twice, "hash").select("doc", "start", (F.col("start") + length).alias("end"))
     as_whole = found.join(texts.where("times > 1").select("anchor", "same"), ["anchor", "same"]).select(
         "doc", F.col("first").alias("start"), (F.col("first") + F.col("n") + length - 1).alias("end")
     )
