@@ -68,18 +68,17 @@ def near_miss_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_quarantine(detail: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Split ``detail`` into a clean table and a quarantine table in one scan and one write.
+    """Split ``detail`` into a clean table and a quarantine table.
 
-    Each row gets its first failing check (or none) and the rows are written once,
-    partitioned into ``table=clean`` and ``table=quarantine`` under ``out_dir`` (which
-    must not exist yet); each of the two folders is a table of its own. Returns the
-    two folders.
+    Rows without a failing check go to ``table=clean`` under ``out_dir``, unchanged and with
+    the columns of ``detail`` only; the others go to ``table=quarantine`` with the first
+    failing check as ``reason``. Neither folder may exist yet. Returns the two folders.
     """
-    tagged = detail.withColumn("reason", audits.quarantine_reason()).withColumn(
-        "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("errorifexists").partitionBy("table").parquet(out_dir)
-    return f"{out_dir}/table=clean", f"{out_dir}/table=quarantine"
+    tagged = detail.withColumn("reason", audits.quarantine_reason())
+    clean, quarantine = f"{out_dir}/table=clean", f"{out_dir}/table=quarantine"
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean)
+    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine)
+    return clean, quarantine
 
 
 def read_quarantine_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:

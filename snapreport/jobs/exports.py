@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapreport.functions.stamps import export_file_name, export_file_name_for, part_file_name
@@ -25,7 +26,7 @@ from snapreport.operators.snapshot import latest_week
 from snapreport.plans import report as report_plans
 from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_COLUMNS
 from snapreport.session import fresh_dir, materialize
-from snapreport.sinks.csv_export import WRITE_OPTIONS, export_lines, read_export_files, write_single_csv
+from snapreport.sinks.csv_export import LINE_END, csv_line, export_lines, read_export_files, write_single_csv
 from snapreport.sinks.delivery import MANIFEST_SCHEMA, deliver_and_keep
 from snapreport.sinks.storage import Storage
 from snapreport.sinks.weekly_store import read_by_week, rows_per_week, store_by_week
@@ -136,18 +137,17 @@ def write_parts(
     n_parts = -(-rows.count() // max_lines)
     store = Storage(spark)
     store.mkdirs(folder)
-    staging = fresh_dir(spark, "staging-parts")
+    staging = _staging(folder)
     (
         cut.repartition(n_parts, "part")
         .sortWithinPartitions("part", "_pos")
-        .drop("_pos")
+        .select("part", csv_line([h for _, h in EXPORT_HEADERS], (F.col("_pos") - 1) % max_lines == 0))
         .write.partitionBy("part")
-        .options(**WRITE_OPTIONS)
-        .csv(staging)
+        .text(staging, lineSep=LINE_END)
     )
     out = []
     for part in range(1, n_parts + 1):
-        found = store.glob_files(f"{staging}/part={part}/part-*")
+        found = [f"{staging}/part={part}/{name}" for name, _ in store.list_files(f"{staging}/part={part}")]
         if len(found) != 1:
             raise OSError(f"part {part}: expected one file, found {len(found)}")
         target = f"{folder.rstrip('/')}/{part_file_name(file_name, part)}"
@@ -157,6 +157,11 @@ def write_parts(
     return out
 
 
+def _staging(folder: str) -> str:
+    """A new hidden folder beside the output, so that moving a file out of it is a rename."""
+    return f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+
+
 def read_back(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Data lines of the written file(s): ``line`` and the seven header fields."""
     if not files:
@@ -365,22 +370,23 @@ def backfill_weekly_exports(spark: SparkSession, tables_dir: str, folder: str |
     """
     folder = _default_folder(spark, folder, "backfill")
     history = report_plans.weekly_history(read_detail(spark, tables_dir), read_master(spark, tables_dir))
-    staging = fresh_dir(spark, "staging-backfill")
+    staging = _staging(folder)
+    in_week = Window.partitionBy("weekenddate").orderBy(*total_as_text_order())
     (
-        history.repartition("weekenddate")
-        .sortWithinPartitions("weekenddate", *total_as_text_order())
-        .select("weekenddate", *[as_text(c).alias(h) for c, h in EXPORT_HEADERS])
+        history.withColumn("_line", F.row_number().over(in_week))
+        .select("weekenddate", "_line", *[as_text(c).alias(h) for c, h in EXPORT_HEADERS])
+        .select("weekenddate", csv_line([h for _, h in EXPORT_HEADERS], F.col("_line") == 1))
         .write.partitionBy("weekenddate")
-        .options(**WRITE_OPTIONS)
-        .csv(staging)
+        .text(staging, lineSep=LINE_END)
     )
     store = Storage(spark)
     store.mkdirs(folder)
     files = []
-    for part in store.glob_files(f"{staging}/weekenddate=*/part-*"):
-        week = part.rsplit("/", 2)[-2].split("=", 1)[1]
+    for week_folder in store.list_folders(staging):
+        week = week_folder.split("=", 1)[1]
+        ((part, _),) = store.list_files(f"{staging}/{week_folder}")
         target = f"{folder.rstrip('/')}/Appliveconnections-week-{week}.csv"
-        store.replace(part, target)
+        store.replace(f"{staging}/{week_folder}/{part}", target)
         files.append(store.qualify(target))
     store.delete_tree(staging)
     if not files:

@@ -171,11 +171,11 @@ def wide_column_names(values: list[str]) -> dict[str, str]:
     """Output column per tier value: the value itself, report tiers first.
 
     Spark resolves column names without regard to case, so a value that equals an
-    earlier name up to case (such as ``QBO FREE`` next to ``QBO Free``) gets ``#2``,
-    ``#3`` and so on appended.
+    earlier name up to case (such as ``QBO FREE`` next to ``QBO Free``, or ``Total`` next
+    to the report's own column) gets ``#2``, ``#3`` and so on appended.
     """
+    taken = dict.fromkeys([*REPORT_KEYS, "total", "no_tier"], 1)
     ordered = [t for t in REPORT_TIERS if t in values] + sorted(v for v in values if v not in REPORT_TIERS)
-    taken: dict[str, int] = {}
     names = {}
     for v in ordered:
         n = taken.get(v.lower(), 0) + 1

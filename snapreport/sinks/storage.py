@@ -60,6 +60,11 @@ class Storage:
                 out.append((name, int(st.getLen())))
         return sorted(out)
 
+    def list_folders(self, folder: str) -> list[str]:
+        """Names of the folders directly in ``folder``, sorted."""
+        fs, p = self._path(folder)
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
     def glob_files(self, pattern: str) -> list[str]:
         """Qualified paths of the files matching a glob pattern, sorted."""
         fs, p = self._path(pattern)

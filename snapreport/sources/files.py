@@ -13,6 +13,8 @@ from collections.abc import Iterable
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,7 +69,7 @@ _ARROW_TYPES = {
 
 
 def _local_footer_schema(path: str) -> pa.Schema | None:
-    """The Arrow schema in the footer of the first data file at a local ``path``, else None."""
+    """The Arrow schema in the footer of the one data file at a local ``path``, else None."""
     parsed = urllib.parse.urlsplit(path)
     if parsed.scheme not in ("", "file"):
         return None
@@ -75,7 +77,7 @@ def _local_footer_schema(path: str) -> pa.Schema | None:
     if os.path.isdir(local):
         names = sorted(n for n in os.listdir(local) if not n.startswith(("_", ".")))
         files = [os.path.join(local, n) for n in names if os.path.isfile(os.path.join(local, n))]
-        if not files:
+        if len(files) != 1:
             return None
         local = files[0]
     elif not os.path.isfile(local):
@@ -120,8 +122,14 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         names = [f.name for f in footer]
         if [n.lower() for n in names] == [f.name.lower() for f in schema.fields]:
             return spark.read.schema(schema).parquet(path)
-    df = spark.read.parquet(path)
-    stored = df.schema
+    # Merging reads the footer of every file in a Spark job and fails where two disagree.
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as e:
+        if "MERGE" not in str(e).upper():
+            raise
+        raise SchemaMismatchError(f"{path}: its files store a column with different types") from e
+    df = spark.read.schema(stored).parquet(path)
     check_stored_types(stored, schema, path)
     if stored.fieldNames() == schema.fieldNames():
         return df

@@ -218,7 +218,7 @@ def test_scheduled_runs_share_files(spark):
 
 
 def test_awkward_values_round_trip(spark):
-    names = ["a,b", 'say "hi"', " pad ", "l1\nl2", "a\\b", "café 🚀", "", None]
+    names = ["a,b", 'say "hi"', " pad ", "l1\nl2", "a\\b", "café 🚀", "", None, "l1\r\nl2", "l1\rl2"]
     rows = [(n, f"s{i}", f"t{i}", i, i, 0, 0) for i, n in enumerate(names)]
     rep = spark.createDataFrame(
         rows, "applicationname string, masterappidshort string, apptoken string, total bigint, "
@@ -227,8 +227,8 @@ def test_awkward_values_round_trip(spark):
     result = exports.export_report(spark, rep, out, RUN_TS, None)
     data = open(os.path.join(out, EXPORT_NAME), "rb").read()
     assert not data.startswith(b"\xef\xbb\xbf")
-    for encoded in (b'"a,b",s0', b'"say ""hi""",s1', b" pad ,s2", b'"l1\r\nl2",s3', b"a\\b,s4",
-                    "café 🚀,s5".encode("utf-8"), b"\r\n,s6", b"\r\n,s7"):
+    for encoded in (b'"a,b",s0', b'"say ""hi""",s1', b" pad ,s2", b'"l1\nl2",s3', b"a\\b,s4",
+                    "café 🚀,s5".encode("utf-8"), b"\r\n,s6", b"\r\n,s7", b'"l1\r\nl2",s8', b'"l1\rl2",s9'):
         assert encoded in data, encoded
     back = {r.appid: r.application_name for r in exports.read_back(spark, result.files).collect()}
     assert back == {f"s{i}": (n if n else None) for i, n in enumerate(names)}
