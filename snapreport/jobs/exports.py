@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -360,16 +360,13 @@ def export_scheduled_runs(
     return spark.createDataFrame(rows, "run_id bigint, file_path string, data_lines bigint")
 
 
-def backfill_weekly_exports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild the export file of every stored week, as it reads with that week as the newest.
+def write_weeks(
+    spark: SparkSession, history: DataFrame, folder: str, name: Callable[[dt.date], str]
+) -> dict[dt.date, str]:
+    """Write one export file for each week of a weekly history report, in one Spark job.
 
-    All weeks come from one aggregation (the weekly history report); the write
-    partitions by week, hashing each week to one task sorted into file order, so
-    each non-empty week becomes exactly one file with a header. Files are named
-    ``Appliveconnections-week-<yyyy-MM-dd>.csv``. Returns every data line read back.
+    Returns the file of each week, in week order.
     """
-    folder = _default_folder(spark, folder, "backfill")
-    history = report_plans.weekly_history(read_detail(spark, tables_dir), read_master(spark, tables_dir))
     staging = _staging(folder)
     in_week = Window.partitionBy("weekenddate").orderBy(*total_as_text_order())
     (
@@ -380,15 +377,28 @@ def backfill_weekly_exports(spark: SparkSession, tables_dir: str, folder: str |
         .text(staging, lineSep=LINE_END)
     )
     store = Storage(spark)
-    store.mkdirs(folder)
-    files = []
+    files = {}
     for week_folder in store.list_folders(staging):
-        week = week_folder.split("=", 1)[1]
+        week = dt.date.fromisoformat(week_folder.split("=", 1)[1])
         ((part, _),) = store.list_files(f"{staging}/{week_folder}")
-        target = f"{folder.rstrip('/')}/Appliveconnections-week-{week}.csv"
+        target = f"{folder.rstrip('/')}/{name(week)}"
         store.replace(f"{staging}/{week_folder}/{part}", target)
-        files.append(store.qualify(target))
+        files[week] = store.qualify(target)
     store.delete_tree(staging)
+    return files
+
+
+def backfill_weekly_exports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the export file of every stored week, as it reads with that week as the newest.
+
+    All weeks come from one aggregation (the weekly history report); the write
+    partitions by week, hashing each week to one task sorted into file order, so
+    each non-empty week becomes exactly one file with a header. Files are named
+    ``Appliveconnections-week-<yyyy-MM-dd>.csv``. Returns every data line read back.
+    """
+    folder = _default_folder(spark, folder, "backfill")
+    history = report_plans.weekly_history(read_detail(spark, tables_dir), read_master(spark, tables_dir))
+    files = list(write_weeks(spark, history, folder, lambda week: f"Appliveconnections-week-{week}.csv").values())
     if not files:
         return spark.createDataFrame(
             [], "weekenddate date, line int, " + ", ".join(f"{n} string" for n in EXPORT_FIELD_NAMES)

@@ -15,19 +15,13 @@ table as new versions. A replayed batch starts again from the version before it.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapreport.functions.stamps import export_file_name_for
 from snapreport.functions.tiers import is_report_tier, tier_measure
-from snapreport.jobs.exports import export_report
 from snapreport.operators.join import join_dimension, master_tokens
 from snapreport.schema import REPORT_COLUMNS, REPORT_KEYS, REPORT_TIERS
-from snapreport.sinks.storage import Storage
 from snapreport.streaming.tier_totals import detail_stream
 from snapreport.streaming.versions import read_latest, start_stream, write_version
 
@@ -95,14 +89,12 @@ def run_live_connections(
     state_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    on_new_week: Callable[[DataFrame, dt.date, int], None] | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
 ):
     """Start (or resume) the stream keeping ``<state_dir>/report`` current.
 
-    ``on_new_week(report, week, batch_id)`` runs after a batch in which a newer
-    week than before became the newest. ``state_partitions`` (default: the session's
+    ``state_partitions`` (default: the session's
     shuffle partitions) splits the state store, which holds about one entry per
     application of the newest one or two weeks.
     """
@@ -115,7 +107,6 @@ def run_live_connections(
         changed = changed.select(*GROUP_SCHEMA.fieldNames()).persist()
         try:
             stored = read_latest(spark, groups_dir, GROUP_SCHEMA, before=batch_id)
-            old_week = None if stored is None else stored.agg(F.max("weekenddate")).first()[0]
             if stored is None and changed.isEmpty():
                 return
             write_version(merge_groups(stored, changed), groups_dir, batch_id)
@@ -123,9 +114,6 @@ def run_live_connections(
             changed.unpersist()
         groups = read_latest(spark, groups_dir, GROUP_SCHEMA)
         write_version(report_from_groups(groups, master), report_dir, batch_id)
-        week = groups.agg(F.max("weekenddate")).first()[0]
-        if on_new_week is not None and week is not None and (old_week is None or week > old_week):
-            on_new_week(read_latest(spark, report_dir, REPORT_SCHEMA), week, batch_id)
 
     writer = (
         stream_groups(detail_stream(spark, source_dir, max_files_per_trigger))
@@ -140,59 +128,3 @@ def run_live_connections(
 def read_live_connections(spark: SparkSession, state_dir: str) -> DataFrame:
     df = read_latest(spark, f"{state_dir.rstrip('/')}/report", REPORT_SCHEMA)
     return df if df is not None else spark.createDataFrame([], REPORT_SCHEMA)
-
-
-EXPORT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("weekenddate", T.DateType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("data_lines", T.LongType()),
-    ]
-)
-
-
-def run_export_each_new_week(
-    spark: SparkSession,
-    source_dir: str,
-    master: DataFrame,
-    state_dir: str,
-    checkpoint_dir: str,
-    out_folder: str,
-    upload_url: str,
-    transport=None,
-    run_time: Callable[[dt.date], dt.datetime] | None = None,
-    max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
-):
-    """Keep the report current and export it each time a newer week becomes the newest.
-
-    The export is the weekly file (text order, run-stamped, delivered) of the report
-    as it reads after that micro-batch. ``run_time(week)`` names the file; by default
-    the wall-clock time of the export. Each export is logged under
-    ``<state_dir>/exports``.
-    """
-    clock = run_time or (lambda week: dt.datetime.now())
-    log_dir = f"{state_dir.rstrip('/')}/exports"
-
-    def export(report: DataFrame, week: dt.date, batch_id: int) -> None:
-        ts = clock(week)
-        result = export_report(spark, report, out_folder, ts, upload_url, transport=transport)
-        name = export_file_name_for(ts) if result.files else None
-        log = spark.createDataFrame([(batch_id, week, name, result.data_lines)], EXPORT_LOG_SCHEMA)
-        write_version(log, log_dir, batch_id)
-
-    return run_live_connections(
-        spark, source_dir, master, state_dir, checkpoint_dir, max_files_per_trigger,
-        on_new_week=export, state_partitions=state_partitions,
-    )
-
-
-def read_export_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every export made by :func:`run_export_each_new_week`, one row per export."""
-    log_dir = f"{state_dir.rstrip('/')}/exports"
-    done = Storage(spark).glob_files(f"{log_dir}/batch=*/_SUCCESS")
-    if not done:
-        return spark.createDataFrame([], EXPORT_LOG_SCHEMA)
-    versions = [m.rsplit("/", 1)[0] for m in done]
-    return spark.read.schema(EXPORT_LOG_SCHEMA).parquet(*versions).dropDuplicates(["batch_id"])

@@ -17,12 +17,21 @@ from pyspark.sql import types as T
 from snapreport.sinks.storage import Storage
 
 
-def write_version(df: DataFrame, folder: str, batch_id: int) -> str:
+def write_version(df: DataFrame, folder: str, batch_id: int, partition: str | None = None) -> str:
     path = f"{folder.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition)
     return path
 
 
+def committed_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """One committed version folder for each batch; a replayed batch counts once."""
+    found = {}
+    for marker in Storage(spark).glob_files(f"{folder.rstrip('/')}/batch=*/_SUCCESS"):
+        version = marker.rsplit("/", 1)[0]
+        found[int(version.rsplit("batch=", 1)[1].split("-", 1)[0])] = version
+    return found
+
+
 def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
     """The newest committed version folder, optionally only those older than ``before``."""
     store = Storage(spark)

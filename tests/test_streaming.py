@@ -10,11 +10,12 @@ import tempfile
 from fixtures import DETAIL_ROWS, EXPECTED_REPORT, detail_df, master_df
 
 from compare import assert_same_rows, spark_rows
+from snapreport.jobs import exports
 from snapreport.plans import report, trends
 from snapreport.sinks.delivery import FolderTransport
 from pyspark import cloudpickle
 
-from snapreport.streaming import live_report, tier_totals
+from snapreport.streaming import live_report, tier_totals, weekly_exports
 
 W, OLD = dt.date(2015, 9, 5), dt.date(2015, 8, 29)
 
@@ -82,18 +83,36 @@ def test_export_each_new_week(spark):
     def run_time(week):
         return dt.datetime.combine(week, dt.time(23, 0))
 
-    live_report.run_export_each_new_week(
+    weekly_exports.run_export_each_new_week(
         spark, source, master_df(spark), state, ckpt, out, "http://sink.invalid/u",
         transport=FolderTransport(inbox), run_time=run_time, max_files_per_trigger=1,
     ).awaitTermination()
-    log = sorted(live_report.read_export_log(spark, state).collect(), key=lambda r: r.batch_id)
-    assert [r.weekenddate for r in log] == [OLD, W]
-    assert [r.file_name for r in log] == ["Appliveconnections-29-08-2015-23-00-00.csv",
-                                         "Appliveconnections-05-09-2015-23-00-00.csv"]
-    assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == sorted(r.file_name for r in log)
-    assert len([n for n in os.listdir(inbox) if n.endswith(".json")]) == 2
-    batch_report = report.live_connections(detail_df(spark, [r for p in parts for r in p]), master_df(spark))
-    assert_same_rows(spark_rows(live_report.read_live_connections(spark, state)), spark_rows(batch_report))
+    assert_complete_files(spark, state, out, [r for p in parts for r in p])
+
+
+def assert_complete_files(spark, state, out, rows):
+    """Every week with report rows has one file, and it holds the report over all its rows."""
+    log = weekly_exports.read_export_log(spark, state).where("file_name is not null").collect()
+    names = {r.weekenddate: r.file_name for r in log}
+    history = report.weekly_history(detail_df(spark, rows), master_df(spark))
+    assert names.keys() == {r[0] for r in history.select("weekenddate").distinct().collect()}
+    assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == sorted(names.values())
+    for week, name in names.items():
+        got = exports.read_back(spark, [f"{out}/{name}"]).drop("line").collect()
+        expected = history.where(history.weekenddate == week).drop("weekenddate").collect()
+        assert sorted(str(tuple(r)) for r in got) == sorted(
+            str(tuple(None if v in (None, "") else str(v) for v in r)) for r in expected
+        )
+
+
+def test_one_batch_with_several_weeks(spark):
+    source, state, ckpt, out = new_dir("src"), new_dir("state"), new_dir("ckpt"), new_dir("out")
+    rows = [r for p in batches() for r in p]
+    drop_file(spark, rows, source, 0)
+    weekly_exports.run_export_each_new_week(
+        spark, source, master_df(spark), state, ckpt, out, "http://sink.invalid/u", transport=FolderTransport(new_dir("in"))
+    ).awaitTermination()
+    assert_complete_files(spark, state, out, rows)
 
 
 class FailOnce:
@@ -117,7 +136,7 @@ def test_failed_batch_is_replayed_once(spark):
     clock = FailOnce(os.path.join(new_dir("marker"), "failed"))
 
     def run():
-        return live_report.run_export_each_new_week(
+        return weekly_exports.run_export_each_new_week(
             spark, source, master_df(spark), state, ckpt, out, "http://sink.invalid/u",
             transport=FolderTransport(inbox), run_time=clock, max_files_per_trigger=1,
         )
@@ -129,6 +148,4 @@ def test_failed_batch_is_replayed_once(spark):
         pass
     assert q.exception() is not None
     run().awaitTermination()
-    log = live_report.read_export_log(spark, state).collect()
-    assert sorted(r.weekenddate for r in log) == [OLD, W]
-    assert_same_rows(spark_rows(live_report.read_live_connections(spark, state)), EXPECTED_REPORT)
+    assert_complete_files(spark, state, out, [r for p in batches() for r in p])
