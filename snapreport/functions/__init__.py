@@ -1,19 +1 @@
 """Column expressions used by the report operators."""
-
-from snapreport.functions.stamps import export_file_name, export_file_name_for, part_file_name
-from snapreport.functions.text import as_text, null_columns, require_no_nulls, to_text
-from snapreport.functions.tiers import fold_tier, is_report_tier, tier_measure, tier_measures
-
-__all__ = [
-    "as_text",
-    "export_file_name",
-    "export_file_name_for",
-    "fold_tier",
-    "is_report_tier",
-    "null_columns",
-    "part_file_name",
-    "require_no_nulls",
-    "tier_measure",
-    "tier_measures",
-    "to_text",
-]

@@ -18,29 +18,6 @@ def to_text(df: DataFrame) -> DataFrame:
     return df.select(*[as_text(c).alias(c) for c in df.columns])
 
 
-def require_no_nulls(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Pass rows through, failing the job on the first NULL in ``columns``.
-
-    The check runs inside the same plan as whatever consumes the rows, so a job that
-    writes them fails before it commits anything. The error names the column.
-    """
-    columns = list(columns or df.columns)
-    checked = []
-    for c in df.columns:
-        if c in columns:
-            checked.append(
-                F.when(
-                    F.col(c).isNull(),
-                    F.raise_error(F.lit(f"NULL value in report column {c}")),
-                )
-                .otherwise(F.col(c))
-                .alias(c)
-            )
-        else:
-            checked.append(F.col(c))
-    return df.select(*checked)
-
-
 def null_columns(df: DataFrame, columns: Iterable[str] | None = None) -> list[str]:
     """Names of the columns in ``columns`` that hold at least one NULL (one pass)."""
     columns = list(columns or df.columns)

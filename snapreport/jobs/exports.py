@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from snapreport.functions.stamps import export_file_name, export_file_name_for, part_file_name
 from snapreport.functions.text import as_text, null_columns
-from snapreport.operators.join import has_at_most
 from snapreport.operators.ordering import total_as_text_order, total_numeric_order, with_position
 from snapreport.operators.snapshot import latest_week
 from snapreport.plans import report as report_plans
@@ -34,9 +33,6 @@ from snapreport.sources.files import bind_columns, read_detail, read_master, rea
 
 log = logging.getLogger(__name__)
 
-# Most scheduled runs one call drives from the driver (the schedule is a control table).
-MAX_SCHEDULED_RUNS = 10_000
-
 
 class NullInReportError(ValueError):
     """The strict policy found a NULL in the report; nothing was written or sent."""
@@ -330,8 +326,6 @@ def export_scheduled_runs(
     """
     out_root = _default_folder(spark, out_root, "scheduled")
     runs = read_runs(spark, tables_dir)
-    if not has_at_most(runs, MAX_SCHEDULED_RUNS):
-        raise ValueError(f"more than {MAX_SCHEDULED_RUNS} scheduled runs; split the schedule")
     named = run_stamped_names(runs).join(runs.select("run_id", "run_ts", "upload_url"), "run_id")
     schedule = named.orderBy("run_ts", "run_id").collect()
     report = materialize(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapreport.functions.text import to_text
 from snapreport.functions.tiers import tier_measures
-from snapreport.operators.aggregate import grouped_sum, tier_sums
+from snapreport.operators.aggregate import tier_sums_through_join
 from snapreport.operators.join import join_dimension, master_tokens
 from snapreport.operators.ordering import name_order, total_as_text_order, with_position
 from snapreport.operators.snapshot import (
@@ -111,15 +111,13 @@ def project_report_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agg_grouped_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per name, short id and token: the summed live flag of the newest week."""
     detail, master = _tables(spark, tables_dir)
-    pairs = join_dimension(report_rows(detail), master_tokens(master))
-    return grouped_sum(pairs, REPORT_KEYS)
+    return tier_sums_through_join(report_rows(detail), master, REPORT_KEYS).select(*REPORT_KEYS, "total")
 
 
 def agg_conditional_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per name, short id and token: the newest week's live flags per report tier."""
     detail, master = _tables(spark, tables_dir)
-    pairs = join_dimension(report_rows(detail), master_tokens(master))
-    return tier_sums(pairs, REPORT_KEYS, total=None)
+    return tier_sums_through_join(report_rows(detail), master, REPORT_KEYS).drop("total")
 
 
 def agg_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,59 +1 @@
 """DataFrame operators that the report jobs are composed from."""
-
-from snapreport.operators.aggregate import (
-    grouped_sum,
-    quoted,
-    sums_through_join,
-    tier_sums,
-    tier_sums_through_join,
-)
-from snapreport.operators.join import (
-    BROADCAST_MAX_ROWS,
-    has_at_most,
-    join_dimension,
-    master_tokens,
-    without_match,
-)
-from snapreport.operators.ordering import (
-    name_order,
-    top_k,
-    total_as_text_order,
-    total_numeric_order,
-    with_position,
-)
-from snapreport.operators.snapshot import (
-    filter_conjunction,
-    filter_in_list,
-    filter_latest_snapshot,
-    filter_report_tiers,
-    filter_week,
-    latest_week,
-    latest_week_value,
-    report_rows,
-)
-
-__all__ = [
-    "BROADCAST_MAX_ROWS",
-    "filter_conjunction",
-    "filter_in_list",
-    "filter_latest_snapshot",
-    "filter_report_tiers",
-    "filter_week",
-    "grouped_sum",
-    "has_at_most",
-    "join_dimension",
-    "latest_week",
-    "latest_week_value",
-    "master_tokens",
-    "name_order",
-    "quoted",
-    "report_rows",
-    "sums_through_join",
-    "tier_sums",
-    "tier_sums_through_join",
-    "top_k",
-    "total_as_text_order",
-    "total_numeric_order",
-    "with_position",
-    "without_match",
-]

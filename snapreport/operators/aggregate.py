@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapreport.functions.tiers import tier_measure
-from snapreport.operators.join import has_at_most
 from snapreport.schema import REPORT_TIERS
 
 
@@ -34,11 +33,6 @@ def tier_sums(
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def grouped_sum(rows: DataFrame, keys: Sequence[str], measure: str = "current_flag", name: str = "total") -> DataFrame:
-    """Per group of ``keys``, the sum of ``measure`` (NULLs add nothing; all-NULL is NULL)."""
-    return rows.groupBy(*keys).agg(F.sum(measure).alias(name))
-
-
 def quoted(name: str) -> Column:
     """A column reference for any name, including blanks, dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -50,7 +44,6 @@ def sums_through_join(
     keys: Sequence[str],
     measures: Mapping[str, Column],
     key: str = "masterappid",
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Per group of ``keys``, the sum of each measure over the inner join of ``rows`` and ``master``.
 
@@ -70,8 +63,6 @@ def sums_through_join(
     )
     dim_keys = [k for k in keys if k not in row_cols]
     dim = master.select(key, *dim_keys).where(F.col(key).isNotNull())
-    if broadcast_max_rows is not None and has_at_most(dim, broadcast_max_rows):
-        dim = F.broadcast(dim)
     paired = partial.join(dim, on=key, how="inner")
     return paired.groupBy(*keys).agg(*[F.sum(quoted(n)).alias(n) for n in measures])
 
@@ -84,9 +75,8 @@ def tier_sums_through_join(
     tiers: Mapping[str, str] = REPORT_TIERS,
     measure: str = "current_flag",
     tier_col: str = "sub_type",
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """:func:`tier_sums` (``total`` plus one column per tier) over the join with ``master``."""
     measures = {"total": F.col(measure)}
     measures.update({name: tier_measure(v, measure, tier_col) for v, name in tiers.items()})
-    return sums_through_join(rows, master, keys, measures, key, broadcast_max_rows)
+    return sums_through_join(rows, master, keys, measures, key)

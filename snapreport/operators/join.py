@@ -5,36 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that callers may ask to broadcast after a bounded count.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, reading no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     key: str = "masterappid",
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``fact`` with ``dim`` on ``key``, fact columns first.
 
     NULL keys never match; a fact row matching k dimension rows appears k times.
-    By default no hint is given: Spark broadcasts a side only when its size estimate
+    No hint is given: Spark broadcasts a side only when its size estimate
     is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
     re-decides on the measured shuffle sizes, switching a sort-merge join to a
     broadcast only when a side turned out small and splitting skewed partitions
-    otherwise. With ``broadcast_max_rows`` the dimension is broadcast after a bounded
-    count (reading at most that many rows plus one) proves its size; beyond it both
-    sides shuffle on the key.
+    otherwise.
     """
     fact_cols, dim_cols = fact.columns, dim.columns
     dim = dim.where(F.col(key).isNotNull())
-    if broadcast_max_rows is not None and has_at_most(dim, broadcast_max_rows):
-        dim = F.broadcast(dim)
     extra = [c for c in dim_cols if c != key]
     return fact.join(dim, on=key, how="inner").select(*fact_cols, *extra)
 

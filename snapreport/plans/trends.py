@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from snapreport.functions.tiers import is_report_tier, tier_measure
 from snapreport.operators.aggregate import sums_through_join, tier_sums_through_join
-from snapreport.operators.join import has_at_most
 from snapreport.operators.ordering import name_order, top_k
 from snapreport.operators.snapshot import latest_week, latest_week_value, report_rows
 from snapreport.schema import REPORT_KEYS, REPORT_TIERS
 
-# Most distinct tier values a wide report spreads into columns.
-MAX_WIDE_TIERS = 1000
-
 
 def two_weeks(detail: DataFrame, column: str = "weekenddate"):
     """Condition for rows of the newest week or the week before, and the two weeks.
@@ -155,15 +151,12 @@ def approx_total_quantiles(
     )
 
 
-def tier_values(rows: DataFrame, tier_col: str = "sub_type", limit: int = MAX_WIDE_TIERS) -> list:
+def tier_values(rows: DataFrame, tier_col: str = "sub_type") -> list:
     """The distinct stored tier values of ``rows`` (NULL excluded), in code-point order.
 
-    Tier values are categories, so the list is small; it is checked to hold at most
-    ``limit`` values before it is brought to the driver.
+    Each becomes a column of the wide report, so the list is as short as a plan is wide.
     """
     values = rows.select(tier_col).where(F.col(tier_col).isNotNull()).distinct()
-    if not has_at_most(values, limit):
-        raise ValueError(f"more than {limit} distinct {tier_col} values; refusing a wider report")
     return sorted(r[0] for r in values.collect())
 
 

@@ -1,28 +1 @@
 """Sources: Parquet tables and relational databases."""
-
-from snapreport.sources.database import live_connections_from_db, read_detail_db, read_master_db, read_table
-from snapreport.sources.files import (
-    MissingColumnError,
-    SchemaMismatchError,
-    bind_columns,
-    read_declared,
-    read_detail,
-    read_master,
-    read_runs,
-    table_path,
-)
-
-__all__ = [
-    "live_connections_from_db",
-    "read_detail_db",
-    "read_master_db",
-    "read_table",
-    "MissingColumnError",
-    "SchemaMismatchError",
-    "bind_columns",
-    "read_declared",
-    "read_detail",
-    "read_master",
-    "read_runs",
-    "table_path",
-]

@@ -1,9 +1,9 @@
-"""The dimension join: fan-out, NULL keys, the bounded broadcast and unmatched keys."""
+"""The dimension join: fan-out, NULL keys and unmatched keys."""
 
 from __future__ import annotations
 
-from compare import assert_same_rows, plan_text, spark_rows
-from snapreport.operators.join import has_at_most, join_dimension, without_match
+from compare import assert_same_rows, spark_rows
+from snapreport.operators.join import join_dimension, without_match
 
 
 def tables(spark):
@@ -15,17 +15,9 @@ def tables(spark):
 def test_join_fans_out_and_drops_null_keys(spark):
     fact, dim = tables(spark)
     expected = [(1, "a", "x"), (1, "a", "y"), (1, "b", "x"), (1, "b", "y"), (2, "c", None)]
-    for bound in (None, 10, 1):
-        joined = join_dimension(fact, dim, "k", broadcast_max_rows=bound)
-        assert joined.columns == ["k", "v", "t"]
-        assert_same_rows(spark_rows(joined), expected)
-
-
-def test_bounded_broadcast_only_when_proven_small(spark):
-    fact, dim = tables(spark)
-    assert has_at_most(dim, 4) and not has_at_most(dim, 3)
-    small = plan_text(join_dimension(fact, dim, "k", broadcast_max_rows=10))
-    assert "BroadcastHashJoin" in small
+    joined = join_dimension(fact, dim, "k")
+    assert joined.columns == ["k", "v", "t"]
+    assert_same_rows(spark_rows(joined), expected)
 
 
 def test_without_match_keeps_null_and_unmatched_keys(spark):
