@@ -93,9 +93,13 @@ def exact_duplicates(
         "doc", "carried", F.col("doc").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )
     alike = hashed.where("hash is not null")
-    groups = alike.groupBy("hash").agg(
-        F.min(F.struct((-F.col("chars")).alias("order"), "doc"))["doc"].alias("keep_id"),
-        F.count("*").alias("group_size"),
+    # Written before the join: Spark splits a hot group of copies only where both sides of a join
+    # come straight from a shuffle, not from an aggregation.
+    groups = materialize(
+        alike.groupBy("hash").agg(
+            F.min(F.struct((-F.col("chars")).alias("order"), "doc"))["doc"].alias("keep_id"),
+            F.count("*").alias("group_size"),
+        )
     )
     together = alike.join(groups, "hash").select("doc", "carried", "keep_id", "group_size")
     return alone.unionByName(together).select(
