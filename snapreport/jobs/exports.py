@@ -416,18 +416,6 @@ def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_REPORT = """
-SELECT d.applicationname, d.masterappidshort, m.apptoken,
-       CAST(SUM(d.current_flag) AS BIGINT) AS total,
-       CAST(SUM(CASE WHEN d.sub_type = 'QBO Sub' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbosub,
-       CAST(SUM(CASE WHEN d.sub_type = 'QBO Free' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbofree,
-       CAST(SUM(CASE WHEN d.sub_type = 'QBO Trial' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbotrial
-FROM app_conn_detail d JOIN app_master m ON d.masterappid = m.masterappid
-WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
-  AND d.weekenddate = (SELECT MAX(weekenddate) FROM app_conn_detail)
-GROUP BY d.applicationname, d.masterappidshort, m.apptoken
-"""
-
 _TEXT_ORDER = (
     "CAST(total AS VARCHAR) ASC NULLS FIRST, applicationname ASC NULLS FIRST, "
     "masterappidshort ASC NULLS FIRST, apptoken ASC NULLS FIRST"
@@ -444,13 +432,13 @@ _FIELDS = """applicationname AS application_name, masterappidshort AS appid,
 # Equivalent SQL: the export file's data lines in file order (Total as text).
 EXPORT_LINES_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_TEXT_ORDER}) AS INTEGER) AS line, {_FIELDS}
-FROM ({_REPORT})
+FROM ({report_plans.LIVE_CONNECTIONS_SQL})
 """
 
 # Equivalent SQL: the export file's data lines ordered by Total as a number.
 EXPORT_LINES_NUMERIC_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_NUMERIC_ORDER}) AS INTEGER) AS line, {_FIELDS}
-FROM ({_REPORT})
+FROM ({report_plans.LIVE_CONNECTIONS_SQL})
 """
 
 # Equivalent SQL: the export cut into parts of 20 lines.
@@ -469,7 +457,7 @@ FROM export_runs
 
 # Equivalent SQL: each scheduled run's file path and its number of data lines.
 SCHEDULED_RUNS_SQL = f"""
-SELECT run_id, file_path, (SELECT COUNT(*) FROM ({_REPORT})) AS data_lines
+SELECT run_id, file_path, (SELECT COUNT(*) FROM ({report_plans.LIVE_CONNECTIONS_SQL})) AS data_lines
 FROM ({RUN_STAMPED_NAMES_SQL})
 """
 
@@ -477,7 +465,7 @@ FROM ({RUN_STAMPED_NAMES_SQL})
 SKIP_EMPTY_SQL = f"""
 SELECT COUNT(*) AS report_rows, CAST(CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS files_written,
        CAST(CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS requests_sent
-FROM ({_REPORT})
+FROM ({report_plans.LIVE_CONNECTIONS_SQL})
 """
 
 # Equivalent SQL: every week's export lines, each week as if it were the newest.

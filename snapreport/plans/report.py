@@ -32,6 +32,17 @@ def live_connections(
     return tier_sums_through_join(rows, master, REPORT_KEYS)
 
 
+def live_connections_by_folded_token(
+    detail: DataFrame, master: DataFrame, week: Column | dt.date | str | None = None
+) -> DataFrame:
+    """:func:`live_connections` with tokens in lower case and without outer blanks.
+
+    Master rows of one application id that differ only in that way, or repeat, pair once.
+    """
+    folded = master.select("masterappid", F.lower(F.trim("apptoken")).alias("apptoken")).distinct()
+    return live_connections(detail, folded, week)
+
+
 def without_token(detail: DataFrame, week: Column | dt.date | str | None = None) -> DataFrame:
     """Live connections per application name and short id, without the master table.
 
@@ -95,6 +106,12 @@ WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
 GROUP BY d.applicationname, d.masterappidshort, m.apptoken
 """
 
+# Equivalent SQL for the report with tokens compared without case and outer blanks.
+FOLDED_TOKEN_SQL = f"""
+WITH folded AS (SELECT DISTINCT masterappid, LOWER(TRIM(apptoken)) AS apptoken FROM app_master)
+{LIVE_CONNECTIONS_SQL.replace("app_master", "folded")}
+"""
+
 # Equivalent SQL for the report without the master table.
 WITHOUT_TOKEN_SQL = """
 SELECT applicationname, masterappidshort,

@@ -11,6 +11,7 @@ from snapreport.functions.tiers import is_report_tier, tier_measure
 from snapreport.operators.aggregate import sums_through_join, tier_sums_through_join
 from snapreport.operators.ordering import name_order, top_k
 from snapreport.operators.snapshot import latest_week, latest_week_value, report_rows
+from snapreport.plans.report import LIVE_CONNECTIONS_SQL
 from snapreport.schema import REPORT_KEYS, REPORT_TIERS
 
 
@@ -242,24 +243,12 @@ HAVING SUM(current_flag) > 0 AND masterappid NOT IN (
   SELECT masterappid FROM r WHERE weekenddate = {_NEWEST} AND current_flag = 1)
 """
 
-_REPORT_SQL = """
-SELECT d.applicationname, d.masterappidshort, m.apptoken,
-       CAST(SUM(d.current_flag) AS BIGINT) AS total,
-       CAST(SUM(CASE WHEN d.sub_type = 'QBO Sub' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbosub,
-       CAST(SUM(CASE WHEN d.sub_type = 'QBO Free' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbofree,
-       CAST(SUM(CASE WHEN d.sub_type = 'QBO Trial' THEN d.current_flag ELSE 0 END) AS BIGINT) AS qbotrial
-FROM app_conn_detail d JOIN app_master m ON d.masterappid = m.masterappid
-WHERE d.sub_type IN ('QBO Sub', 'QBO Free', 'QBO Trial')
-  AND d.weekenddate = (SELECT MAX(weekenddate) FROM app_conn_detail)
-GROUP BY d.applicationname, d.masterappidshort, m.apptoken
-"""
-
 # Equivalent SQL: the ten report rows with the most live connections.
 TOP_APPS_LATEST_WEEK_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, applicationname ASC NULLS FIRST,
                                masterappidshort ASC NULLS FIRST, apptoken ASC NULLS FIRST) AS INTEGER) AS rank,
        applicationname, masterappidshort, apptoken, total, qbosub, qbofree, qbotrial
-FROM ({_REPORT_SQL}) r WHERE total IS NOT NULL
+FROM ({LIVE_CONNECTIONS_SQL}) r WHERE total IS NOT NULL
 ORDER BY rank LIMIT 10
 """
 

@@ -19,6 +19,8 @@ def _norm(v):
         return int(v) if v == int(v) else round(float(v), 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
