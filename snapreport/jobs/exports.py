@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,7 @@ from snapreport.sinks.csv_export import LINE_END, csv_line, export_lines, read_e
 from snapreport.sinks.delivery import MANIFEST_SCHEMA, deliver_and_keep
 from snapreport.sinks.storage import Storage
 from snapreport.sinks.weekly_store import read_by_week, rows_per_week, store_by_week
+from snapreport.sources.database import live_connections_from_db
 from snapreport.sources.files import bind_columns, read_detail, read_master, read_runs
 
 log = logging.getLogger(__name__)
@@ -120,7 +122,8 @@ def write_parts(
     Positions come from a parallel sort (:func:`with_position`); each part's rows are
     hashed to one task and sorted by line inside it, so every part is one file with
     its own header. Committed parts are moved to stable names
-    (:func:`part_file_name`), which a repeat run reproduces.
+    (:func:`part_file_name`), which a repeat run reproduces. Later parts of an earlier run
+    with the same stamp would mix with these, so the run fails before it writes any.
     """
     if max_lines < 1:
         raise ValueError("max_lines must be at least 1")
@@ -133,6 +136,11 @@ def write_parts(
     n_parts = -(-rows.count() // max_lines)
     store = Storage(spark)
     store.mkdirs(folder)
+    stem = part_file_name(file_name, 1).removesuffix("00001.csv")
+    surplus = part_file_name(file_name, n_parts)
+    left = [name for name, _ in store.list_files(folder) if name.startswith(stem) and (len(name), name) > (len(surplus), surplus)]
+    if left:
+        raise FileExistsError(f"{folder} holds later parts of a longer run with this stamp: {', '.join(left[:5])}")
     staging = _staging(folder)
     (
         cut.repartition(n_parts, "part")
@@ -169,30 +177,20 @@ def _default_folder(spark: SparkSession, folder: str | None, purpose: str) -> st
     return folder or fresh_dir(spark, purpose)
 
 
-def _default_upload(folder: str, upload_url: str | None) -> str:
-    """The given address, or for a local folder a delivery folder beside the output."""
-    if upload_url:
-        return upload_url
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local or ":" in local.split("/", 1)[0]:
-        raise ValueError("upload_url is required when the output is not on a local file system")
-    return f"file://{local.rstrip('/')}/_delivered"
-
-
 def export_live_connections(
     spark: SparkSession,
     tables_dir: str,
+    upload_url: str,
     folder: str | None = None,
     run_ts: dt.datetime | None = None,
-    upload_url: str | None = None,
     order: str = "text",
     on_null: str = "empty",
     transport=None,
 ) -> DataFrame:
     """The weekly job end to end; returns the file's data lines as read back.
 
-    ``run_ts`` defaults to the current local wall-clock time; ``upload_url`` to a
-    delivery folder beside the output (``file:`` address).
+    ``run_ts`` defaults to the current local wall-clock time. The file is posted to
+    ``upload_url``; credentials go into the headers of the ``transport``.
     """
     folder = _default_folder(spark, folder, "exports")
     report = report_plans.live_connections(read_detail(spark, tables_dir), read_master(spark, tables_dir))
@@ -201,7 +199,7 @@ def export_live_connections(
         report,
         folder,
         run_ts or dt.datetime.now(),
-        _default_upload(folder, upload_url),
+        upload_url,
         order=order,
         on_null=on_null,
         transport=transport,
@@ -209,30 +207,54 @@ def export_live_connections(
     return read_back(spark, result.files)
 
 
-def export_numeric_order(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def export_from_database(
+    spark: SparkSession,
+    database_url: str,
+    upload_url: str,
+    folder: str,
+    run_ts: dt.datetime | None = None,
+    order: str = "text",
+    on_null: str = "empty",
+    transport=None,
+    **connection,
+) -> DataFrame:
+    """The weekly job with both tables read from a relational database; the file's data lines.
+
+    ``connection`` goes to :func:`snapreport.sources.database.live_connections_from_db`:
+    statement timeout ``timeout_s``, ``driver``, ``properties`` such as user and password.
+    A failed statement ends the run before any file is written or sent.
+    """
+    report = live_connections_from_db(spark, database_url, **connection)
+    result = export_report(
+        spark, report, folder, run_ts or dt.datetime.now(), upload_url, order=order, on_null=on_null, transport=transport
+    )
+    return read_back(spark, result.files)
+
+
+def export_numeric_order(spark: SparkSession, tables_dir: str, upload_url: str, **kw) -> DataFrame:
     """The weekly export with lines ordered by Total as a number."""
-    return export_live_connections(spark, tables_dir, order="numeric", **kw)
+    return export_live_connections(spark, tables_dir, upload_url, order="numeric", **kw)
 
 
-def export_strict_nulls(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def export_strict_nulls(spark: SparkSession, tables_dir: str, upload_url: str, **kw) -> DataFrame:
     """The weekly export that fails, writing and sending nothing, on any NULL in the report."""
-    return export_live_connections(spark, tables_dir, on_null="error", **kw)
+    return export_live_connections(spark, tables_dir, upload_url, on_null="error", **kw)
 
 
 def export_split_parts(
     spark: SparkSession,
     tables_dir: str,
+    upload_url: str,
     max_lines: int = 20,
     folder: str | None = None,
     run_ts: dt.datetime | None = None,
-    upload_url: str | None = None,
     transport=None,
 ) -> DataFrame:
     """The weekly export cut into files of at most ``max_lines`` data lines each."""
     folder = _default_folder(spark, folder, "exports")
     report = report_plans.live_connections(read_detail(spark, tables_dir), read_master(spark, tables_dir))
     result = export_report(
-        spark, report, folder, run_ts or dt.datetime.now(), _default_upload(folder, upload_url),
+        spark, report, folder, run_ts or dt.datetime.now(), upload_url,
         max_lines=max_lines, transport=transport,
     )
     if not result.files:
@@ -247,16 +269,16 @@ def export_split_parts(
 def sink_http_delivery(
     spark: SparkSession,
     tables_dir: str,
+    upload_url: str,
     folder: str | None = None,
     run_ts: dt.datetime | None = None,
-    upload_url: str | None = None,
     transport=None,
 ) -> DataFrame:
     """Write the weekly export file, post it, and return the kept delivery manifest."""
     folder = _default_folder(spark, folder, "exports")
     report = report_plans.live_connections(read_detail(spark, tables_dir), read_master(spark, tables_dir))
     result = export_report(
-        spark, report, folder, run_ts or dt.datetime.now(), _default_upload(folder, upload_url),
+        spark, report, folder, run_ts or dt.datetime.now(), upload_url,
         transport=transport,
     )
     if result.manifest is None:
@@ -290,9 +312,9 @@ def sink_run_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_skip_empty(
     spark: SparkSession,
     tables_dir: str,
+    upload_url: str,
     week: dt.date | str | None = None,
     folder: str | None = None,
-    upload_url: str | None = None,
     transport=None,
 ) -> DataFrame:
     """Export the report of ``week`` (default: the newest) only when it has rows."""
@@ -301,7 +323,7 @@ def sink_skip_empty(
     w = latest_week(detail) if week is None else week
     report = report_plans.live_connections(detail, read_master(spark, tables_dir), w)
     result = export_report(
-        spark, report, folder, dt.datetime.now(), _default_upload(folder, upload_url), transport=transport
+        spark, report, folder, dt.datetime.now(), upload_url, transport=transport
     )
     sent = 0 if result.manifest is None else result.manifest.count()
     return spark.createDataFrame(
@@ -319,7 +341,8 @@ def export_scheduled_runs(
 ) -> DataFrame:
     """Run the weekly export for every scheduled run: own time, folder and address.
 
-    The report is built and materialized once. Each distinct file path is written
+    A relative ``csv_dir`` lies under ``out_root``, any other is used as given. The report is
+    built and sorted once. Each distinct file path is written
     once (runs in the same second share a name and the same content); every written
     file is then posted to each of its runs' addresses in one delivery job. The
     schedule is a small control table, read to the driver to drive the writes.
@@ -334,12 +357,13 @@ def export_scheduled_runs(
     n = report.count()
     written: dict[str, str] = {}
     if n > 0:
-        lines = export_lines(report, total_as_text_order())
+        lines = materialize(export_lines(report, total_as_text_order()))
         targets = {r["file_path"]: r["file_name"] for r in schedule}
 
         def write(path: str) -> tuple[str, str]:
-            folder = f"{out_root}/{path.rsplit('/', 1)[0]}"
-            return path, write_single_csv(spark, lines, folder, targets[path])
+            folder = path.rsplit("/", 1)[0]
+            given = folder.startswith("/") or re.match(r"[a-zA-Z][\w+.-]*:", folder)
+            return path, write_single_csv(spark, lines, folder if given else f"{out_root}/{folder}", targets[path])
 
         # Each distinct file is its own Spark job; a few are submitted at a time.
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(targets)))) as pool:

@@ -20,6 +20,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -86,10 +87,16 @@ class Storage:
         fs, s = self._path(src)
         _, d = self._path(dst)
         fs.mkdirs(d.getParent())
-        if fs.exists(d):
-            fs.delete(d, False)
-        if not fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
+        if fs.getUri().getScheme() == "file":  # a local rename replaces the file
+            if not fs.rename(s, d):
+                raise OSError(f"could not move {src} to {dst}")
+            return
+        hadoop = self._jvm.org.apache.hadoop.fs
+        # "$" names a nested class, which Python cannot write as an attribute.
+        rename = getattr(hadoop, "Options$Rename")
+        how = self._gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        hadoop.FileContext.getFileContext(s.toUri(), self._conf).rename(s, d, how)
 
     def set_modified(self, path: str, millis: int) -> None:
         """Set a file's modification time (file streams pick up new files in that order)."""

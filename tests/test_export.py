@@ -12,11 +12,12 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from inbox import FolderTransport
 from fixtures import EXPORT_BYTES, EXPORT_NAME, RUN_TS, detail_df, master_df, write_tables
 
 from snapreport.jobs import exports
 from snapreport.plans import report
-from snapreport.sinks.delivery import DeliveryError, FolderTransport
+from snapreport.sinks.delivery import DeliveryError
 from snapreport.sinks.storage import Storage
 
 
@@ -39,7 +40,7 @@ class ScriptedTransport:
         self.statuses = statuses
         self.folder = folder
 
-    def post(self, url, body, content_type):
+    def post(self, url, body, length, content_type):
         n = len(glob.glob(os.path.join(self.folder, "*.json")))
         status = self.statuses[min(n, len(self.statuses) - 1)]
         with open(os.path.join(self.folder, f"{n:04d}.json"), "w") as f:
@@ -238,7 +239,7 @@ def test_skip_empty_job_for_a_week_without_rows(spark):
     tables = write_tables(spark, new_dir("tables"))
     for week, expected in (("1999-01-02", (0, 0, 0)), ("2015-09-05", (8, 1, 1)), (None, (8, 1, 1))):
         out, inbox = new_dir("out"), new_dir("inbox")
-        got = exports.sink_skip_empty(spark, tables, week=week, folder=out, transport=FolderTransport(inbox))
+        got = exports.sink_skip_empty(spark, tables, "http://sink.invalid/u", week=week, folder=out, transport=FolderTransport(inbox))
         assert tuple(got.first()) == expected
         assert len(visible(out)) == expected[1]
         assert len([n for n in os.listdir(inbox) if n.endswith(".json")]) == expected[2]

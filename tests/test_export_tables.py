@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
 
 from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import data_dir, duck_views
+from inbox import URL, FolderTransport
 from snapreport.jobs import exports
 
 CASES = [
@@ -24,11 +26,13 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_written_files_match_equivalent_sql(spark, scale, job, sql):
+def test_written_files_match_equivalent_sql(spark, tmp_path, scale, job, sql):
     tables = data_dir(scale)
     if not os.path.isdir(tables):
         pytest.skip(f"no {scale} tables")
-    assert_same_rows(spark_rows(job(spark, tables)), duck_rows(duck_views(tables), sql))
+    sends = "upload_url" in inspect.signature(job).parameters
+    receiver = {"upload_url": URL, "transport": FolderTransport(str(tmp_path))} if sends else {}
+    assert_same_rows(spark_rows(job(spark, tables, **receiver)), duck_rows(duck_views(tables), sql))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -38,5 +42,5 @@ def test_strict_export_refuses_nulls_and_writes_nothing(spark, scale, tmp_path):
         pytest.skip(f"no {scale} tables")
     folder = tmp_path / "out"
     with pytest.raises(exports.NullInReportError):
-        exports.export_strict_nulls(spark, tables, folder=str(folder))
+        exports.export_strict_nulls(spark, tables, URL, folder=str(folder))
     assert not folder.exists() or [p.name for p in folder.iterdir() if not p.name.startswith(("_", "."))] == []

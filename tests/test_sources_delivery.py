@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import email.message
 import email.parser
+import io
 import os
 import tempfile
+import urllib.error
+import urllib.request
+import urllib.response
 
 import pytest
 from fixtures import LOAD
 
-from snapreport.sinks.delivery import FolderTransport, multipart_body, send_file, upload_target
+from inbox import URL, FolderTransport
+from snapreport.sinks.delivery import DeliveryError, HttpTransport, deliver_and_keep, send_file, upload_target
 from snapreport.sources.files import SchemaMismatchError, read_detail
 
 
@@ -30,12 +36,20 @@ def test_upload_target_adds_name():
     assert upload_target("https://h.invalid/u?k=1", "f.csv") == "https://h.invalid/u?k=1&name=f.csv"
 
 
-def test_multipart_body_holds_exact_bytes():
+class Receiver:
+    """Keeps the one request it gets in memory."""
+
+    def post(self, url, body, length, content_type):
+        self.url, self.body, self.content_type = url, b"".join(body), content_type
+        assert len(self.body) == length
+        return 201, "r"
+
+
+def test_request_holds_exact_bytes():
     content = b"Application Name,Appid\r\n\"a,b\",x\r\n\xc3\xa9\r\n"
-    body = multipart_body("f.csv", content, "BOUNDARY")
-    msg = email.parser.BytesParser().parsebytes(
-        b"Content-Type: multipart/form-data; boundary=BOUNDARY\r\n\r\n" + body
-    )
+    got = Receiver()
+    assert send_file(got, "http://x.invalid/u", "f.csv", [content[:9], content[9:]], len(content)) == (201, "r")
+    msg = email.parser.BytesParser().parsebytes(f"Content-Type: {got.content_type}\r\n\r\n".encode() + got.body)
     parts = msg.get_payload()
     assert len(parts) == 1
     assert parts[0].get_param("name", header="content-disposition") == "file"
@@ -43,26 +57,48 @@ def test_multipart_body_holds_exact_bytes():
     assert parts[0].get_payload(decode=True) == content
 
 
-class Flaky:
-    def __init__(self, statuses):
-        self.statuses = list(statuses)
-        self.seen = []
+@pytest.mark.parametrize("status", [200, 302, 500])
+def test_http_answers_are_reported_as_they_are(monkeypatch, status):
+    asked = []
+
+    def answer(self, req):
+        asked.append((req.get_method(), req.full_url, req.get_header("Authorization"), b"".join(req.data)))
+        headers = email.message.Message()
+        headers["Location"] = "http://login.invalid/"
+        response = urllib.response.addinfourl(io.BytesIO(b"answer"), headers, req.full_url, status)
+        response.msg = "made up"
+        return response
+
+    monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
+    transport = HttpTransport(headers={"Authorization": "made up"})
+    assert transport.post("http://x.invalid/u", [b"a", b"b"], 2, "text/plain") == (status, "answer")
+    assert asked == [("POST", "http://x.invalid/u", "made up", b"ab")]
+
+
+def test_no_http_answer(monkeypatch):
+    def refuse(self, req):
+        raise urllib.error.URLError("refused")
 
-    def post(self, url, body, content_type):
-        self.seen.append(url)
-        return self.statuses.pop(0), "r"
+    monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", refuse)
+    status, response = HttpTransport().post("http://x.invalid/u", [b"a"], 1, "text/plain")
+    assert status is None and "refused" in response
 
 
-def test_send_file_retries_bounded():
-    t = Flaky([None, 502, 201])
-    assert send_file(t, "http://x.invalid/u", "f.csv", b"x", 3, 0.0) == (3, 201, "r")
-    assert len(set(t.seen)) == 1
-    t = Flaky([500, 500, 500, 200])
-    assert send_file(t, "http://x.invalid/u", "f.csv", b"x", 3, 0.0)[:2] == (3, 500)
+@pytest.mark.parametrize("content", [b"one\r\n\ntwo\n", b"no end", b"\n", b"\n\nx", b"\xff\xfe\n\x00", b"x" * 99 + b"\n" + b"line\n" * 50_000])
+def test_delivered_bytes_equal_the_file(spark, tmp_path, content):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        (tmp_path / "a b.csv").write_bytes(content)
+        path = f"file:{tmp_path}/a b.csv"
+        manifest = deliver_and_keep(spark, [(path, URL)], f"{tmp_path}/m", FolderTransport(f"{tmp_path}/in")).collect()
+        assert [(r.file_name, r.size_bytes, r.attempts, r.ok) for r in manifest] == [("a b.csv", len(content), 1, True)]
+        (body,) = (tmp_path / "in").glob("*.body")
+        assert body.read_bytes().split(b"\r\n\r\n", 1)[1].rsplit(b"\r\n--", 1)[0] == content
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_folder_transport_records_request():
-    folder = tempfile.mkdtemp(prefix="snapreport-inbox-")
-    status, _ = FolderTransport(folder).post("http://x.invalid/u?name=f.csv", b"body", "multipart/form-data")
-    assert status == 200
-    assert sorted(n.rsplit(".", 1)[1] for n in os.listdir(folder)) == ["body", "json"]
+def test_a_file_that_cannot_be_sent_fails_the_delivery(spark, tmp_path):
+    (tmp_path / "empty.csv").write_bytes(b"")
+    with pytest.raises(DeliveryError, match="empty.csv"):
+        deliver_and_keep(spark, [(f"file:{tmp_path}/empty.csv", URL)], f"{tmp_path}/m", FolderTransport(f"{tmp_path}/in"), 1)

@@ -10,9 +10,9 @@ import tempfile
 from fixtures import DETAIL_ROWS, EXPECTED_REPORT, detail_df, master_df
 
 from compare import assert_same_rows, spark_rows
+from inbox import FolderTransport
 from snapreport.jobs import exports
 from snapreport.plans import report, trends
-from snapreport.sinks.delivery import FolderTransport
 from pyspark import cloudpickle
 
 from snapreport.streaming import live_report, tier_totals, weekly_exports
