@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -135,37 +134,30 @@ def write_parts(
     )
     n_parts = -(-rows.count() // max_lines)
     store = Storage(spark)
-    store.mkdirs(folder)
     stem = part_file_name(file_name, 1).removesuffix("00001.csv")
     surplus = part_file_name(file_name, n_parts)
     left = [name for name, _ in store.list_files(folder) if name.startswith(stem) and (len(name), name) > (len(surplus), surplus)]
     if left:
         raise FileExistsError(f"{folder} holds later parts of a longer run with this stamp: {', '.join(left[:5])}")
-    staging = _staging(folder)
-    (
-        cut.repartition(n_parts, "part")
-        .sortWithinPartitions("part", "_pos")
-        .select("part", csv_line([h for _, h in EXPORT_HEADERS], (F.col("_pos") - 1) % max_lines == 0))
-        .write.partitionBy("part")
-        .text(staging, lineSep=LINE_END)
-    )
     out = []
-    for part in range(1, n_parts + 1):
-        found = [f"{staging}/part={part}/{name}" for name, _ in store.list_files(f"{staging}/part={part}")]
-        if len(found) != 1:
-            raise OSError(f"part {part}: expected one file, found {len(found)}")
-        target = f"{folder.rstrip('/')}/{part_file_name(file_name, part)}"
-        store.replace(found[0], target)
-        out.append(store.qualify(target))
-    store.delete_tree(staging)
+    with store.staging(folder) as staging:
+        (
+            cut.repartition(n_parts, "part")
+            .sortWithinPartitions("part", "_pos")
+            .select("part", csv_line([h for _, h in EXPORT_HEADERS], (F.col("_pos") - 1) % max_lines == 0))
+            .write.partitionBy("part")
+            .text(staging, lineSep=LINE_END)
+        )
+        for part in range(1, n_parts + 1):
+            found = [f"{staging}/part={part}/{name}" for name, _ in store.list_files(f"{staging}/part={part}")]
+            if len(found) != 1:
+                raise OSError(f"part {part}: expected one file, found {len(found)}")
+            target = f"{folder.rstrip('/')}/{part_file_name(file_name, part)}"
+            store.replace(found[0], target)
+            out.append(store.qualify(target))
     return out
 
 
-def _staging(folder: str) -> str:
-    """A new hidden folder beside the output, so that moving a file out of it is a rename."""
-    return f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-
-
 def read_back(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Data lines of the written file(s): ``line`` and the seven header fields."""
     if not files:
@@ -385,24 +377,23 @@ def write_weeks(
 
     Returns the file of each week, in week order.
     """
-    staging = _staging(folder)
     in_week = Window.partitionBy("weekenddate").orderBy(*total_as_text_order())
-    (
-        history.withColumn("_line", F.row_number().over(in_week))
-        .select("weekenddate", "_line", *[as_text(c).alias(h) for c, h in EXPORT_HEADERS])
-        .select("weekenddate", csv_line([h for _, h in EXPORT_HEADERS], F.col("_line") == 1))
-        .write.partitionBy("weekenddate")
-        .text(staging, lineSep=LINE_END)
-    )
     store = Storage(spark)
     files = {}
-    for week_folder in store.list_folders(staging):
-        week = dt.date.fromisoformat(week_folder.split("=", 1)[1])
-        ((part, _),) = store.list_files(f"{staging}/{week_folder}")
-        target = f"{folder.rstrip('/')}/{name(week)}"
-        store.replace(f"{staging}/{week_folder}/{part}", target)
-        files[week] = store.qualify(target)
-    store.delete_tree(staging)
+    with store.staging(folder) as staging:
+        (
+            history.withColumn("_line", F.row_number().over(in_week))
+            .select("weekenddate", "_line", *[as_text(c).alias(h) for c, h in EXPORT_HEADERS])
+            .select("weekenddate", csv_line([h for _, h in EXPORT_HEADERS], F.col("_line") == 1))
+            .write.partitionBy("weekenddate")
+            .text(staging, lineSep=LINE_END)
+        )
+        for week_folder in store.list_folders(staging):
+            week = dt.date.fromisoformat(week_folder.split("=", 1)[1])
+            ((part, _),) = store.list_files(f"{staging}/{week_folder}")
+            target = f"{folder.rstrip('/')}/{name(week)}"
+            store.replace(f"{staging}/{week_folder}/{part}", target)
+            files[week] = store.qualify(target)
     return files
 
 
@@ -516,14 +507,12 @@ FROM r
 
 
 def store_detail_by_week(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Load the detail into a week-partitioned table (twice: a reload changes nothing).
+    """Load the detail into a week-partitioned table ; a reload replaces the same weeks.
 
     Returns the stored rows per week, read back from the table.
     """
     table_dir = table_dir or fresh_dir(spark, "detail_by_week")
-    detail = read_detail(spark, tables_dir)
-    store_by_week(detail, table_dir)
-    store_by_week(detail, table_dir)
+    store_by_week(read_detail(spark, tables_dir), table_dir)
     return rows_per_week(read_by_week(spark, table_dir))
 
 

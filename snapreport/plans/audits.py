@@ -133,12 +133,10 @@ def late_flag(load_ts: str = "load_ts", week: str = "weekenddate"):
 def detail_quality_summary(detail: DataFrame, master: DataFrame) -> DataFrame:
     """Rows failing each basic check of the weekly load, one row per check.
 
-    One aggregation per application id counts the rows and the seven row-level checks;
-    the per-id rows are marked with whether the id has a master row, and one final
-    aggregation sums the seven checks and the rows of unmatched non-NULL ids
-    (``no_master_row``), so all eight come from one scan. ``repeated_rows`` counts the
-    rows beyond the first of each set of identical rows, from a grouping by every
-    column.
+    The detail is read once. Its rows are grouped by every column, which gives the rows beyond
+    the first of each set of identical ones (``repeated_rows``); the other checks are taken on
+    the groups, weighted by their size, first per application id, so that only ids meet the
+    master table (``no_master_row`` counts the rows of unmatched non-NULL ids).
     """
     flag = F.col("current_flag")
     tier = F.col("sub_type")
@@ -151,32 +149,31 @@ def detail_quality_summary(detail: DataFrame, master: DataFrame) -> DataFrame:
         "sub_type_outside_tiers": tier.isNotNull() & ~is_report_tier(),
         "late_rows": F.col("weekenddate").isNotNull() & late_flag(),
     }
-    per_id = detail.groupBy("masterappid").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(n) for n, c in checks.items()]
+    copies = F.col("_copies")
+    per_id = (
+        detail.groupBy(*detail.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("masterappid")
+        .agg(
+            F.sum(copies).alias("_n"),
+            F.sum(copies - 1).alias("repeated_rows"),
+            *[F.sum(F.when(c, copies)).alias(n) for n, c in checks.items()],
+        )
     )
     marked = per_id.join(
         master_keys(master).select("masterappid", F.lit(True).alias("_matched")), "masterappid", "left"
     )
     unmatched = F.col("masterappid").isNotNull() & F.col("_matched").isNull()
+    names = [*checks, "repeated_rows"]
     totals = marked.agg(
-        *[F.sum(n).alias(n) for n in checks],
+        *[F.sum(n).alias(n) for n in names],
         F.sum(F.when(unmatched, F.col("_n"))).alias("no_master_row"),
     )
-    names = [*checks, "no_master_row"]
-    counted = totals.select(
+    return totals.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_rows")) for n in names])
+            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_rows")) for n in [*names, "no_master_row"]])
         ).alias("c")
     ).select("c.check_name", F.coalesce(F.col("c.n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
-    repeated = (
-        detail.groupBy(*detail.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(
-            F.lit("repeated_rows").alias("check_name"),
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("n_rows"),
-        )
-    )
-    return counted.unionByName(repeated)
 
 
 def quarantine_reason():

@@ -7,6 +7,10 @@ through the Spark driver) on any Hadoop-supported store.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -103,6 +107,19 @@ class Storage:
         fs, p = self._path(path)
         fs.setTimes(p, int(millis), -1)
 
+    @contextmanager
+    def staging(self, folder: str) -> Iterator[str]:
+        """A new hidden folder in ``folder``, so that moving a file out of it is a rename.
+
+        It is removed at the end, also when the work inside failed.
+        """
+        path = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+        self.mkdirs(folder)
+        try:
+            yield path
+        finally:
+            self.delete_tree(path)
+
     def delete_tree(self, path: str) -> None:
         """Remove a folder this process created (staging output)."""
         fs, p = self._path(path)

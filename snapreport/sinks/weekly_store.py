@@ -25,11 +25,13 @@ HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def store_by_week(detail: DataFrame, table_dir: str, max_records_per_file: int = 5_000_000) -> None:
     """Load ``detail`` into the week-partitioned table at ``table_dir``.
 
-    No shuffle runs: each task writes one file per week it holds (rows arrive in load
-    order, so a task holds few weeks), capped at ``max_records_per_file`` rows a file.
+    The rows are rebalanced by week first: adaptive execution splits large weeks and merges
+    small ones, so files get an even size whatever the order of the rows. A file holds at
+    most ``max_records_per_file`` rows.
     """
     (
         detail.select(*DETAIL_SCHEMA.fieldNames())
+        .hint("rebalance", "weekenddate")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)

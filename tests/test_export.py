@@ -12,7 +12,8 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
-from inbox import FolderTransport
+from pyspark.sql import functions as F
+from inbox import URL, FolderTransport
 from fixtures import EXPORT_BYTES, EXPORT_NAME, RUN_TS, detail_df, master_df, write_tables
 
 from snapreport.jobs import exports
@@ -243,3 +244,36 @@ def test_skip_empty_job_for_a_week_without_rows(spark):
         assert tuple(got.first()) == expected
         assert len(visible(out)) == expected[1]
         assert len([n for n in os.listdir(inbox) if n.endswith(".json")]) == expected[2]
+
+
+def test_split_rerun_with_fewer_rows_is_refused(spark):
+    out = new_dir("out")
+    exports.export_report(spark, fixture_report(spark), out, RUN_TS, None, max_lines=3)
+    before = {n: open(os.path.join(out, n), "rb").read() for n in visible(out)}
+    with pytest.raises(FileExistsError, match="part-00003"):
+        exports.export_report(spark, fixture_report(spark).where("total > 1"), out, RUN_TS, None, max_lines=3)
+    assert {n: open(os.path.join(out, n), "rb").read() for n in visible(out)} == before
+
+
+@pytest.mark.parametrize("step", ["write", "rename"])
+def test_a_stopped_run_keeps_the_old_file_and_leaves_no_staging(spark, monkeypatch, step):
+    out = new_dir("out")
+    exports.export_report(spark, fixture_report(spark), out, RUN_TS, None)
+    rep = fixture_report(spark)
+    if step == "write":
+        lines = rep.select(*[F.raise_error(F.lit("stopped")).cast("string").alias(c) for c in rep.columns])
+    else:
+        lines = exports.export_lines(rep, exports.total_as_text_order())
+        monkeypatch.setattr(Storage, "replace", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        exports.write_single_csv(spark, lines, out, EXPORT_NAME)
+    assert os.listdir(out) == [EXPORT_NAME]
+    assert open(os.path.join(out, EXPORT_NAME), "rb").read() == EXPORT_BYTES
+
+
+def test_scheduled_run_uses_an_absolute_folder_as_given(spark):
+    tables, given, root = write_tables(spark, new_dir("tables")), new_dir("given"), new_dir("root")
+    spark.createDataFrame([(1, RUN_TS, given, URL)], "run_id bigint, run_ts timestamp_ntz, csv_dir string, upload_url string") \
+        .write.parquet(os.path.join(tables, "export_runs.parquet"))
+    exports.export_scheduled_runs(spark, tables, root, transport=FolderTransport(new_dir("inbox")))
+    assert visible(given) == [EXPORT_NAME] and visible(root) == []
