@@ -55,6 +55,10 @@ _MARKUP = re.compile(
     r"|<[/!?a-zA-Z][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
+#: Elements that run to the end of the page if nothing closes them.
+ENDLESS = frozenset("script style".split())
+#: Elements that cannot hold their like: the next opening tag ends them too.
+UNNESTED = frozenset("button select".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)", re.I)
 
@@ -111,15 +115,22 @@ def blocks(html: str) -> list[Block]:
             if in_link:
                 linked += len(piece.strip())
 
+    never_closed: set[str] = set()  # names without a further closing tag
     at = 0
     while m := _MARKUP.search(html, at):
         add(html[at : m.start()])
         at = m.end()
         if raw := m["raw"]:
-            ended = re.compile(rf"</{raw}\s*>", re.I).search(html, at)
-            if raw.lower() == "head" and not ended:
+            raw = raw.lower()
+            if raw in never_closed or raw == "svg" and m[0].endswith("/>"):
                 continue
-            at = ended.end() if ended else len(html)
+            ended = re.compile(rf"<(?:/{raw}\s*>|{raw}\b)" if raw in UNNESTED else rf"</{raw}\s*>", re.I).search(html, at)
+            if ended and ended[0][1] == "/":
+                at = ended.end()
+            elif raw in ENDLESS:
+                at = len(html)
+            elif not ended:
+                never_closed.add(raw)
             continue
         name = (m["name"] or "").lower()
         if name == "a":

@@ -100,6 +100,15 @@ def test_page_text():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "<!-- open", "only text")] == ["", "", "", "", "only text"]
 
 
+def test_page_text_after_elements_left_open():
+    long = "It was the best of times and it was the worst of times, in the age of wisdom and of the sea."
+    for odd in ('<svg class="i"/>', "<button>", "<select>", "<iframe>", "<object>", "<noscript>", "<template>", "<textarea>", "<svg>"):
+        assert html_text.main_text(f"<p>{long}</p>{odd}<p>{long}</p>") == f"{long}\n\n{long}", odd
+    assert html_text.main_text(f"<p>{long}</p><svg/><p>{long}</p><svg><text>x</text></svg>") == f"{long}\n\n{long}"
+    assert html_text.main_text(f"<p>{long}</p><button><p>{long}</p><button>Send</button>") == f"{long}\n\n{long}"
+    assert html_text.main_text(f"<p>{long}</p><script>var x;<p>{long}</p>") == long
+
+
 def test_mixing_reaches_its_targets(spark):
     docs = labelled(spark).where("lang <> 'de' or doc_id % 2 = 0")
     weights = {"en": 0.3, "de": 0.4, "fr": 0.3}
