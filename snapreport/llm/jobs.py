@@ -5,7 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapreport.llm import exact_dedup, html_text, language_id, mixing, packing, quality, repeated_spans, simhash, toxicity
+from snapreport.llm import (
+    exact_dedup,
+    html_text,
+    jaccard,
+    language_id,
+    mixing,
+    packing,
+    quality,
+    repeated_spans,
+    simhash,
+    toxicity,
+    whitening,
+)
+from snapreport.session import materialize
+
+#: Embeddings are rounded to steps of 1/64 and shifted, so that sums over them are exact.
+STEPS, SHIFT = 64, 1_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +89,33 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere too, with a checksum."""
     cut = repeated_spans.remove_repeated_spans(read(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on uncorrelated components of equal variance, one row per component.
+
+    ``deviation`` is a vector's squared distance from the mean, in whole numbers: the sum over
+    dimensions of (n * x - sum)^2, or null where that exceeds a long.
+    """
+    vectors = read(spark, tables_dir, "embeddings").where(whitening.is_complete(F.col("embedding")))
+    rounded = F.transform("embedding", lambda c: F.floor(c.cast("double") * STEPS) + SHIFT)
+    rows = vectors.select("vec_id", rounded.alias("x"))
+    fit = whitening.fit_whitening(rows, "x")
+    found = materialize(whitening.whiten(rows, fit, "x"))
+    n, sums, explained = (fit.n, fit.sums.tolist(), fit.explained.tolist()) if fit else (0, [], [])
+    apart = F.zip_with("x", F.lit(sums).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n).cast("long"), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    return found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(found)).alias("identity_error"),
+    )
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document among those that share most of their four-word shingles."""
+    return jaccard.similar_documents(read(spark, tables_dir, "documents"))
