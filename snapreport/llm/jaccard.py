@@ -29,11 +29,15 @@ from snapreport.session import materialize
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
-#: Bounds of the table that tells frequent shingles: one byte for each slot, a slot for about 32 bytes of text.
-LEAST_SLOTS, MOST_SLOTS, SLOT_BYTES = 1 << 16, 1 << 24, 32
+#: Bounds of the table that tells frequent shingles: one byte for each slot, a slot for about 1024 bytes of text.
+LEAST_SLOTS, MOST_SLOTS, SLOT_BYTES = 1 << 16, 1 << 24, 1024
 _CHUNK = 1 << 14
 
 
+def _name(hashes: np.ndarray) -> bytes:
+    return blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
 def _slots(hashes: np.ndarray, n: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - n.bit_length() + 1)).astype(np.int64)
 
@@ -90,7 +94,7 @@ def marked_sets(docs: DataFrame, doc_id: str, text: str, shingle_words: int, per
             n, names, keys, most = [], [], [], []
             for value in batch.column(1):
                 hashes = shingles(value.as_py(), shingle_words)
-                name = blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None
+                name = _name(hashes) if len(hashes) else None
                 n.append(len(hashes))
                 names.append(name)
                 if name is None or name in listed:
@@ -167,18 +171,40 @@ def shared_entries(marked: DataFrame) -> DataFrame:
     return ordered.mapInArrow(lead, "key long, set binary, n long, most long, leader binary")
 
 
-def _compared(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b, ...) with ``distance`` and whether they are ``linked``."""
-    sides = pairs
-    for side in ("a", "b"):
-        sides = sides.join(contents.select(F.col("set").alias(side), F.col("hashes").alias(f"{side}_hashes")), side)
-    common = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    whole = F.size("a_hashes") + F.size("b_hashes") - F.col("common")
-    return (
-        sides.select(*pairs.columns, common.alias("common"), "a_hashes", "b_hashes")
-        .withColumn("whole", whole)
-        .select(*pairs.columns, (1 - F.col("common") / F.col("whole")).alias("distance"), (100 * F.col("common") >= percent * F.col("whole")).alias("linked"))
-    )
+class _Comparison:
+    """Compares sets by the whole texts of one document each."""
+
+    def __init__(self, docs: DataFrame, stand_ins: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int):
+        self.docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+        self.stand_ins, self.shingle_words, self.percent = stand_ins, shingle_words, percent
+
+    def _contents(self, sets: DataFrame) -> DataFrame:
+        """``(set, hashes)`` for each of ``sets``."""
+        words = self.shingle_words
+
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [shingles(t.as_py(), words) for t in batch.column(0)]
+                names = pa.array([_name(h) for h in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([names, pa.array([h.view(np.int64) for h in found], pa.list_(pa.int64()))], ["set", "hashes"])
+
+        chosen = sets.join(self.stand_ins, "set").select("doc")
+        texts = self.docs.join(chosen, F.col("id").eqNullSafe(F.col("doc")), "left_semi").select("text")
+        return materialize(texts.mapInArrow(hashed, "set binary, hashes array<long>"))
+
+    def of(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (a, b) with their ``distance`` and whether they are ``linked``."""
+        pairs = materialize(pairs)
+        contents = self._contents(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct())
+        sides = pairs
+        for side in ("a", "b"):
+            sides = sides.join(contents.select(F.col("set").alias(side), F.col("hashes").alias(f"{side}_hashes")), side)
+        common, both = F.size(F.array_intersect("a_hashes", "b_hashes")), F.size("a_hashes") + F.size("b_hashes")
+        counted = sides.select("a", "b", common.alias("common"), both.alias("both")).distinct()
+        whole = F.col("both") - F.col("common")
+        return materialize(
+            counted.select("a", "b", (1 - F.col("common") / whole).alias("distance"), (100 * F.col("common") >= self.percent * whole).alias("linked"))
+        )
 
 
 def _near_families(lists: DataFrame) -> DataFrame:
@@ -220,22 +246,12 @@ def _near_families(lists: DataFrame) -> DataFrame:
 def set_links(docs: DataFrame, marked: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all sets of ``marked`` with at least ``percent`` in common."""
     shared = materialize(shared_entries(marked))
-    # One document stands for each set whose shingles are needed again.
-    wanted = shared.select("set").distinct()
-    chosen = marked.where("keys is not null").select("set", "doc").join(wanted, "set").groupBy("set").agg(F.min("doc").alias("doc"))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t.as_py(), shingle_words) for t in batch.column(0)]
-            names = pa.array([blake2b(h.tobytes(), digest_size=16).digest() for h in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([names, pa.array([h.view(np.int64) for h in found], pa.list_(pa.int64()))], ["set", "hashes"])
-
-    texts = docs.join(chosen.select(F.col("doc").alias("chosen")), F.col(doc_id).eqNullSafe(F.col("chosen")), "left_semi")
-    contents = materialize(texts.select(text).mapInArrow(hashed, "set binary, hashes array<long>").dropDuplicates(["set"]))
+    listed = marked.where("keys is not null").select("set", "doc").join(shared.select("set").distinct(), "set", "left_semi")
+    comparison = _Comparison(docs, materialize(listed.groupBy("set").agg(F.min("doc").alias("doc"))), doc_id, text, shingle_words, percent)
 
     votes = shared.where("leader is not null").groupBy("set", "leader").agg(F.count("*").alias("votes"))
     best = votes.groupBy("set").agg(F.max(F.struct("votes", "leader"))["leader"].alias("leader"))
-    stars = materialize(_compared(best.select(F.col("set").alias("a"), F.col("leader").alias("b")), contents, percent))
+    stars = comparison.of(best.select(F.col("set").alias("a"), F.col("leader").alias("b")))
     followed = stars.where("linked").select(F.col("b").alias("set")).distinct()
     families = (
         stars.where("linked")
@@ -247,18 +263,16 @@ def set_links(docs: DataFrame, marked: DataFrame, doc_id: str, text: str, shingl
     entries = materialize(entries.withColumn("family", F.coalesce("family", "set")).withColumn("off", F.coalesce("off", F.lit(0.0))))
 
     lists = entries.groupBy("key", "family").agg(F.min("n").alias("least"), F.max("most").alias("most"))
-    known = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    candidates = materialize(_near_families(lists))
     widths = families.groupBy("family").agg(F.max("off").alias("width"))
-    compared = _compared(candidates, contents, percent)
-    for side in ("a", "b"):
-        compared = compared.join(widths.select(F.col("family").alias(side), F.col("width").alias(f"{side}_width")), side, "left")
-    compared = materialize(compared)
+    compared = comparison.of(_near_families(lists))
     links = stars.where("linked").select("a", "b").unionByName(compared.where("linked").select("a", "b"))
     # A follower can only be linked across two families if the leaders are near enough.
     reach = 1 - percent / 100 + 1e-9
     width = F.coalesce("a_width", F.lit(0.0)) + F.coalesce("b_width", F.lit(0.0))
-    doubtful = compared.where(~F.col("linked") & (width > 0) & (width + reach >= F.col("distance"))).select("a", "b", "distance")
+    doubtful = compared.where("not linked")
+    for side in ("a", "b"):
+        doubtful = doubtful.join(widths.select(F.col("family").alias(side), F.col("width").alias(f"{side}_width")), side, "left")
+    doubtful = materialize(doubtful.where((width > 0) & (width + reach >= F.col("distance"))).select("a", "b", "distance"))
     if doubtful.isEmpty():
         return links
     links = materialize(links)
@@ -280,7 +294,7 @@ def set_links(docs: DataFrame, marked: DataFrame, doc_id: str, text: str, shingl
         .select(F.col("left_set").alias("a"), F.col("right_set").alias("b"))
         .distinct()
     )
-    return links.unionByName(_compared(members, contents, percent).where("linked").select("a", "b"))
+    return links.unionByName(comparison.of(members).where("linked").select("a", "b"))
 
 
 def similar_documents(
