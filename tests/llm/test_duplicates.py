@@ -12,7 +12,7 @@ import xxhash
 
 from snapreport.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from snapreport.operators.components import component_roots
-from snapreport.llm.repeated_spans import remove_repeated_spans
+from snapreport.llm.repeated_spans import remove_repeated_spans, repeated_spans
 from snapreport.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, hash string, kept boolean"
@@ -108,6 +108,32 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == expected
 
 
+def test_repeated_passages_where_ids_repeat(spark):
+    # Texts made up for the test.
+    rng = random.Random(8)
+    made = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, alone = made(250), made(400)
+    rows = [(3, passage + made(150)), (3, alone), (3, "short"), (None, made(10) + passage), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["n_bytes"], r["n_removed"]) for r in remove_repeated_spans(docs).collect())
+    assert got == [(0, 0), (5, 0), (260, 250), (400, 0), (400, 250)]
+
+
+def test_passages_of_frequent_anchors_are_compared_by_a_join(spark):
+    # Texts made up for the test: one passage, cut at different places.
+    rng = random.Random(9)
+    made = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = made(400)
+    docs = table(spark, [made(60) + passage[i : i + 300] + made(60) for i in range(0, 100, 7)])
+
+    def covered(group_runs):
+        return {
+            (r["t"], k) for r in repeated_spans(docs, "text", group_runs=group_runs).collect() for k in range(r["start"], r["end"])
+        }
+
+    assert covered(1) == covered(1000) != set()
+
+
 def test_empty_tables(spark):
     for operator in (exact_duplicates, drop_exact_duplicates, near_duplicates, remove_repeated_spans):
         assert operator(table(spark, ["x"]).limit(0)).count() == 0
