@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapreport.llm.rows import keep_one, row_mark
 from snapreport.llm.text import bind, text_or_empty, without_white_space
 from snapreport.session import materialize
 
@@ -57,6 +58,25 @@ def _surviving_bits(docs: DataFrame, text: str, prefix_chars: int, bits: int) ->
     )
 
 
+def _hashed(docs: DataFrame, doc_id: str, text: str, carry: dict[str, Column], prefix_chars: int, filter_bits: int) -> DataFrame:
+    """``(doc, chars, carried, hash)`` per row; the hash is null where no other text can be equal."""
+    _, bit = _group_bit(text, prefix_chars, filter_bits)
+    table = _surviving_bits(docs, text, prefix_chars, filter_bits).scalar()
+    survives = F.expr("(shiftright(word, cast(bit % 64 as int)) & 1) = 1")
+    return materialize(
+        docs.select(
+            F.col(doc_id).alias("doc"),
+            F.length(text_or_empty(text)).alias("chars"),
+            F.col(text).alias("content"),
+            bit.alias("bit"),
+            F.struct(F.lit(0).alias("none"), *[c.alias(n) for n, c in carry.items()]).alias("carried"),
+            table.alias("table"),
+        )
+        .withColumn("word", F.get("table", F.expr("cast(bit div 64 as int)")))
+        .select("doc", "chars", "carried", F.when(survives, full_hash("content")).alias("hash"))
+    )
+
+
 def exact_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -72,23 +92,8 @@ def exact_duplicates(
     an id with equal text are one document: each counts in ``group_size`` and all share the
     decision. Other columns of ``docs`` play no part. An empty table gives an empty result.
     """
-    _, bit = _group_bit(text, prefix_chars, filter_bits)
-    table = _surviving_bits(docs, text, prefix_chars, filter_bits).scalar()
-    survives = F.expr("(shiftright(word, cast(bit % 64 as int)) & 1) = 1")
     carry = carry or {}
-    hashed = (
-        docs.select(
-            F.col(doc_id).alias("doc"),
-            F.length(text_or_empty(text)).alias("chars"),
-            F.col(text).alias("content"),
-            bit.alias("bit"),
-            F.struct(F.lit(0).alias("none"), *[c.alias(n) for n, c in carry.items()]).alias("carried"),
-            table.alias("table"),
-        )
-        .withColumn("word", F.get("table", F.expr("cast(bit div 64 as int)")))
-        .select("doc", "chars", "carried", F.when(survives, full_hash("content")).alias("hash"))
-    )
-    hashed = materialize(hashed)
+    hashed = _hashed(docs, doc_id, text, carry, prefix_chars, filter_bits)
     alone = hashed.where("hash is null").select(
         "doc", "carried", F.col("doc").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )
@@ -112,6 +117,11 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that stay after :func:`exact_duplicates`."""
-    dropped = exact_duplicates(docs, doc_id, text).where("not kept").select(doc_id)
-    return docs.join(dropped, doc_id, "left_anti")
+    """The rows of ``docs``, all columns, without all but one of each group of equal texts.
+
+    The choice is that of :func:`exact_duplicates`, but made row by row: ids may repeat or be null,
+    and of identical rows one stays. A null text counts as empty; an empty table stays empty.
+    """
+    hashed = _hashed(docs, doc_id, text, {"mark": row_mark(docs)}, PREFIX_CHARS, FILTER_BITS).where("hash is not null")
+    rank = F.struct((-F.col("chars")).alias("order"), "doc")
+    return keep_one(docs, hashed.select(F.col("carried.mark").alias("mark"), F.col("hash").alias("group"), rank.alias("rank")))

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +28,16 @@ GROUP_TOKENS = 4_000_000
 #: Cost of a token alone, and of a pair of tokens of one document.
 LINEAR, QUADRATIC = 1.0, 1 / 4096
 END_ID = 2
-#: Encoded words and parts that a task remembers.
-KNOWN_WORDS = 800_000
+#: Encoded words that a worker remembers, and as many older ones; the same for parts of words.
+KNOWN_WORDS = 400_000
+
+#: Letters and numbers among the lower-case characters up to U+024F, and the parts a text is split into.
+_LETTERS, _NUMBERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+_RARE = re.compile(r"[^!-~\xa1-\u024f\u2010-\u2027\u20ac]")
+_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+")
+#: Byte-level vocabularies write each byte as a letter: visible ones as themselves, the others from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 @lru_cache(maxsize=2)
@@ -42,52 +51,57 @@ def _encoder(definition: str, end_id: int) -> WordEncoder:
     return WordEncoder(definition, end_id)
 
 
+class _Known(dict):
+    """What ``find`` gave for each key. When full, only what was used since the last time stays."""
+
+    def __init__(self, find: Callable[[str], bytes | None]):
+        super().__init__()
+        self.find, self.before = find, {}
+
+    def __missing__(self, key: str) -> bytes | None:
+        value = self.before[key] if key in self.before else self.find(key)
+        if len(self) >= KNOWN_WORDS:
+            self.before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordEncoder:
-    """Ids of whole texts for a byte-pair tokenizer that never joins text across blanks.
+    """Ids of whole texts for a byte-pair tokenizer that lower-cases, and splits at white space, letters and signs.
 
-    Words recur, and so do their parts, so each is encoded once and remembered.
+    Words recur, and so do their parts, so each is encoded once and remembered. Texts with rarer
+    characters, or with a special token, go through the tokenizer itself.
     """
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = _tokenizer(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
+        # Control characters that Python alone takes for white space.
+        self.special = [*"\x1c\x1d\x1e\x1f", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.end = struct.pack("<I", end_id)
+        self.parts = _Known(self._part)
+        self.words = _Known(self._word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, with the end id."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) + len(self.parts) > KNOWN_WORDS:
-            self.words, self.parts = {"": b""}, {}
-        new = list(set().union(*split) - self.words.keys())
-        for i in range(0, len(new), 5_000):
-            self._learn(new[i : i + 5_000])
-        known = self.words.__getitem__
-        return [b"".join(map(known, ws)) + self.end for ws in split]
-
-    def _learn(self, new: list[str]) -> None:
-        """Normalize and split words together, then encode each part that is new."""
-        odd = {w for w in new if any(s in w for s in self.special) or len(w.split()) != 1 or not w.isprintable()}
-        plain = [w for w in new if w not in odd]
-        joined = self.tokenizer.normalizer.normalize_str(" ".join(plain))
-        ends = [m.start() for m in re.finditer(" ", joined)] + [len(joined)]
-        if len(ends) == len(plain):
-            found: list[list[bytes]] = [[] for _ in plain]
-            at = 0
-            for part, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(joined):
-                while start >= ends[at]:
-                    at += 1
-                ids = self.parts.get(part)
-                if ids is None:
-                    ids = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
-                    self.parts[part] = ids
-                found[at].append(ids)
-            self.words.update(zip(plain, map(b"".join, found)))
-        else:
-            odd.update(plain)
-        for w in odd:
-            self.words[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+        return [self._text(t) + self.end for t in texts]
+
+    def _text(self, text: str) -> bytes:
+        if not any(s in text for s in self.special):
+            ids = list(map(self.words.__getitem__, text.lower().split()))
+            if None not in ids:
+                return b"".join(ids)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a lower-case word; none if it has a rarer character."""
+        if _RARE.search(word):
+            return None
+        return b"".join(map(self.parts.__getitem__, _PARTS.findall(word)))
+
+    def _part(self, part: str) -> bytes:
+        ids = [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def assign(

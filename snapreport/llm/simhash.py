@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapreport.llm.rows import keep_one, row_mark
 from snapreport.operators.components import component_roots
 from snapreport.session import materialize
 
@@ -211,6 +212,13 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, limit: in
     )
 
 
+def _rooted(marked: DataFrame, distance: int) -> DataFrame:
+    """``(print, first, root)``: the smallest ``doc`` of each fingerprint and the fingerprint that names its component."""
+    prints = materialize(marked.groupBy("print").agg(F.min("doc").alias("first")))
+    roots = component_roots(fingerprint_links(prints, distance)).select(F.col("a").alias("print"), F.col("b").alias("root"))
+    return prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -226,9 +234,7 @@ def near_duplicates(
     an empty result.
     """
     marked = materialize(docs.select(F.col(doc_id).alias("doc"), fingerprint_of(F.col(text), shingle_words).alias("print")))
-    prints = materialize(marked.groupBy("print").agg(F.min("doc").alias("first")))
-    roots = component_roots(fingerprint_links(prints, distance)).select(F.col("a").alias("print"), F.col("b").alias("root"))
-    rooted = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = _rooted(marked, distance)
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(components, "root").select("print", "component_id")
     return marked.join(named, "print").select(
@@ -237,6 +243,15 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, whose id names their component."""
-    dropped = near_duplicates(docs, doc_id, text).where(F.col("component_id") != F.col(doc_id)).select(doc_id)
-    return docs.join(dropped, doc_id, "left_anti")
+    """The rows of ``docs``, all columns, without all but one of each group of near duplicates.
+
+    The row with the smallest id stays. The choice is made row by row: ids may repeat or be null,
+    and of identical rows one stays. Texts without a word are near duplicates of each other; an
+    empty table stays empty.
+    """
+    marked = materialize(docs.select(F.col(doc_id).alias("doc"), row_mark(docs).alias("mark"), fingerprint_of(F.col(text)).alias("print")))
+    rooted = _rooted(marked, MAX_DISTANCE)
+    sizes = marked.groupBy("print").agg(F.count("*").alias("n")).join(rooted, "print").groupBy("root").agg(F.sum("n").alias("n"))
+    # Written before the join, so that Spark can split a hot group of copies.
+    several = materialize(rooted.join(sizes.where("n > 1"), "root").select("print", "root"))
+    return keep_one(docs, marked.join(several, "print").select("mark", F.col("root").alias("group"), F.col("doc").alias("rank")))

@@ -134,6 +134,20 @@ def test_passages_of_frequent_anchors_are_compared_by_a_join(spark):
     assert covered(1) == covered(1000) != set()
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_one_row_of_each_group_stays_where_ids_repeat(spark, drop):
+    # Texts made up for the test, too different to be near duplicates.
+    rng = random.Random(4)
+    a, b, c, d, e = (" ".join(str(rng.random()) for _ in range(40)) for _ in range(5))
+    rows = [(3, a, "x"), (3, b, "x"), (1, a, None), (5, c, "y"), (5, c, "y"), (None, d, "z"), (None, d, "z"), (None, d, "w"), (None, e, None)]
+    rows += [(8, None, None), (7, "", "q")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark string").repartition(3)
+    got = sorted((str(r["doc_id"]), r["text"], str(r["mark"])) for r in drop(docs).collect())
+    none = [r for r in got if r[1] == d]
+    assert len(none) == 1
+    assert [r for r in got if r[1] != d] == sorted([("3", b, "x"), ("1", a, "None"), ("5", c, "y"), ("None", e, "None"), ("7", "", "q")])
+
+
 def test_empty_tables(spark):
     for operator in (exact_duplicates, drop_exact_duplicates, near_duplicates, remove_repeated_spans):
         assert operator(table(spark, ["x"]).limit(0)).count() == 0
