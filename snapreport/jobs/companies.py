@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapreport.plans import companies, report, restated
+from snapreport.plans import companies, names, report, restated, retention, tokens
+from snapreport.session import fresh_dir
 from snapreport.sources.files import read_detail, read_master, read_runs
 
 
@@ -38,3 +39,25 @@ def restated_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restated.restated_exports(
         read_runs(spark, tables_dir), read_detail(spark, tables_dir), read_master(spark, tables_dir)
     )
+
+
+def weekly_history_token_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live connections of every week under the one token each application had in force then."""
+    return tokens.weekly_history_token_in_force(read_detail(spark, tables_dir), read_master(spark, tables_dir))
+
+
+def similar_application_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of application ids with nearly the same name."""
+    return names.similar_application_names(read_detail(spark, tables_dir))
+
+
+def connection_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a connection outlasts a given number of weeks."""
+    return retention.connection_survival(read_detail(spark, tables_dir))
+
+
+def distinct_companies_by_period(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Distinct live companies per quarter and year, from weekly summaries stored in ``folder``."""
+    folder = folder or fresh_dir(spark, "company-sketches")
+    retention.store_company_sketches(read_detail(spark, tables_dir), folder)
+    return retention.companies_by_period(spark, folder)

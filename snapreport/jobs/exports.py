@@ -23,7 +23,8 @@ from snapreport.functions.text import as_text, null_columns
 from snapreport.operators.ordering import total_as_text_order, total_numeric_order, with_position
 from snapreport.operators.snapshot import latest_week
 from snapreport.plans import report as report_plans
-from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_COLUMNS
+from snapreport.plans.restated import changes_between_runs
+from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_COLUMNS, REPORT_KEYS
 from snapreport.session import fresh_dir, materialize
 from snapreport.sinks.csv_export import LINE_END, csv_line, export_lines, read_export_files, write_single_csv
 from snapreport.sinks.delivery import MANIFEST_SCHEMA, deliver_and_keep
@@ -370,6 +371,37 @@ def export_scheduled_runs(
     return spark.createDataFrame(rows, "run_id bigint, file_path string, data_lines bigint")
 
 
+def export_changes_between_runs(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, transport=None, parallel_writes: int = 4
+) -> DataFrame:
+    """Send each scheduled run's receiver the report rows that changed since the run before.
+
+    Each run with changes gets one file in its folder, with a leading column ``Change``, and one
+    upload. Returns all changes.
+    """
+    out_root = _default_folder(spark, out_root, "changes")
+    runs = read_runs(spark, tables_dir)
+    changes = materialize(changes_between_runs(runs, read_detail(spark, tables_dir), read_master(spark, tables_dir)))
+    named = run_stamped_names(runs).join(runs.select("run_id", "upload_url"), "run_id")
+    schedule = named.join(changes.select("run_id").distinct(), "run_id", "left_semi").orderBy("run_id").collect()
+    headers = [("change", "Change"), *EXPORT_HEADERS]
+
+    def write(run) -> tuple[str, str]:
+        folder, name = run["file_path"].rsplit("/", 1)
+        given = folder.startswith("/") or re.match(r"[a-zA-Z][\w+.-]*:", folder)
+        rows = changes.where(F.col("run_id") == run["run_id"]).repartition(1).sortWithinPartitions("change", *REPORT_KEYS)
+        lines = rows.select(*[as_text(c).alias(h) for c, h in headers])
+        # Runs of one second share a stamp, so the run's id is part of the name.
+        name = f"{name.removesuffix('.csv')}-changes-{run['run_id']}.csv"
+        return write_single_csv(spark, lines, folder if given else f"{out_root}/{folder}", name), run["upload_url"]
+
+    if schedule:
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            sent = list(pool.map(write, schedule))
+        deliver_and_keep(spark, sent, f"{out_root}/_manifests/{dt.datetime.now():%Y%m%d%H%M%S%f}", transport)
+    return changes
+
+
 def write_weeks(
     spark: SparkSession, history: DataFrame, folder: str, name: Callable[[dt.date], str]
 ) -> dict[dt.date, str]:

@@ -15,7 +15,7 @@ Links found are enough to connect all similar sets; pairs within a group of copi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -77,7 +77,7 @@ def _entries(hashes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.n
     order = np.argsort(common[_slots(hashes, len(common))], kind="stable")
     most = (100 + percent) * (n - np.arange(n)) // percent - n
     listed = int((100 * most >= percent * n).sum())
-    return hashes[order[:listed]], most[:listed]
+    return hashes[order[:listed]], most[:listed].astype(np.int32)
 
 
 def marked_sets(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
@@ -105,11 +105,11 @@ def marked_sets(docs: DataFrame, doc_id: str, text: str, shingle_words: int, per
                     found = _entries(hashes, common.value, percent)
                     keys.append(found[0].view(np.int64))
                     most.append(found[1])
-            arrays = [pa.array(n, pa.int64()), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(most, pa.list_(pa.int64()))]
+            arrays = [pa.array(n, pa.int64()), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(most, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc", "n", "set", "keys", "most"])
 
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(mark, f"doc {kind}, n long, set binary, keys array<long>, most array<long>")
+    return rows.mapInArrow(mark, f"doc {kind}, n long, set binary, keys array<long>, most array<int>")
 
 
 def _names(column: pa.Array) -> np.ndarray:
@@ -128,7 +128,7 @@ def shared_entries(marked: DataFrame) -> DataFrame:
     so it lies in the middle of its like. It is null where sizes rule it out as a partner.
     """
     rows = marked.where("keys is not null").select("set", "n", F.explode(F.arrays_zip("keys", "most")).alias("e"))
-    rows = rows.select(F.col("e.keys").alias("key"), "set", "n", F.col("e.most").alias("most"))
+    rows = rows.select(F.col("e.keys").alias("key"), "set", "n", F.col("e.most").cast("long").alias("most"))
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, written = None, False  # the first row of the list in work
@@ -172,39 +172,51 @@ def shared_entries(marked: DataFrame) -> DataFrame:
 
 
 class _Comparison:
-    """Compares sets by the whole texts of one document each."""
+    """Compares sets by the whole texts of one document each.
+
+    First only the numbers of shingles in each of a few classes are compared. They bound what two sets
+    can have in common, which settles most pairs at a small part of the cost.
+    """
 
     def __init__(self, docs: DataFrame, stand_ins: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int):
         self.docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
         self.stand_ins, self.shingle_words, self.percent = stand_ins, shingle_words, percent
 
-    def _contents(self, sets: DataFrame) -> DataFrame:
-        """``(set, hashes)`` for each of ``sets``."""
+    def _with_contents(self, pairs: DataFrame, of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """``pairs`` with ``of`` the hashes of each side, as arrays ``left`` and ``right``."""
         words = self.shingle_words
 
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [shingles(t.as_py(), words) for t in batch.column(0)]
                 names = pa.array([_name(h) for h in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([names, pa.array([h.view(np.int64) for h in found], pa.list_(pa.int64()))], ["set", "hashes"])
+                yield pa.RecordBatch.from_arrays([names, pa.array([of(h) for h in found], pa.list_(pa.int64()))], ["set", "held"])
 
+        sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         chosen = sets.join(self.stand_ins, "set").select("doc")
         texts = self.docs.join(chosen, F.col("id").eqNullSafe(F.col("doc")), "left_semi").select("text")
-        return materialize(texts.mapInArrow(hashed, "set binary, hashes array<long>"))
+        contents = materialize(texts.mapInArrow(hashed, "set binary, held array<long>"))
+        for side, into in (("a", "left"), ("b", "right")):
+            pairs = pairs.join(contents.select(F.col("set").alias(side), F.col("held").alias(into)), side)
+        return pairs
 
-    def of(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` (a, b) with their ``distance`` and whether they are ``linked``."""
-        pairs = materialize(pairs)
-        contents = self._contents(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct())
-        sides = pairs
-        for side in ("a", "b"):
-            sides = sides.join(contents.select(F.col("set").alias(side), F.col("hashes").alias(f"{side}_hashes")), side)
-        common, both = F.size(F.array_intersect("a_hashes", "b_hashes")), F.size("a_hashes") + F.size("b_hashes")
-        counted = sides.select("a", "b", common.alias("common"), both.alias("both")).distinct()
+    def _judged(self, counted: DataFrame) -> DataFrame:
+        """``(a, b, distance, linked)`` from ``common`` and the sum of both sizes; once for each pair."""
         whole = F.col("both") - F.col("common")
-        return materialize(
-            counted.select("a", "b", (1 - F.col("common") / whole).alias("distance"), (100 * F.col("common") >= self.percent * whole).alias("linked"))
-        )
+        linked = 100 * F.col("common") >= self.percent * whole
+        return materialize(counted.distinct().select("a", "b", (1 - F.col("common") / whole).alias("distance"), linked.alias("linked")))
+
+    def of(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (a, b) with whether they are ``linked`` and their ``distance``, or a lower bound of it."""
+        zero = F.lit(0).cast("long")
+        classes = self._with_contents(materialize(pairs), lambda h: np.bincount((h >> np.uint64(56)).astype(np.int64), minlength=256))
+        most = F.aggregate(F.zip_with("left", "right", lambda x, y: F.least(x, y)), zero, lambda x, y: x + y)
+        both = F.aggregate(F.concat("left", "right"), zero, lambda x, y: x + y)
+        bounded = self._judged(classes.select("a", "b", most.alias("common"), both.alias("both")))
+        close = self._with_contents(bounded.where("linked").select("a", "b"), lambda h: h.view(np.int64))
+        common, both = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
+        exact = self._judged(close.select("a", "b", common.alias("common"), both.alias("both")))
+        return bounded.where("not linked").unionByName(exact)
 
 
 def _near_families(lists: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from snapreport.session import materialize
 
 MIN_BYTES = 200
-#: Bounds for the bits of a table of marks; between them it has about one for each byte of text.
-LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
+#: Bounds for the bits of a table of marks.
+LEAST_BITS, MOST_BITS = 1 << 16, 1 << 30
 #: Places worked through at once; memory grows with it, not with the text.
 SLICE_BYTES = 1 << 20
 #: Runs of one anchor compared in memory; beyond, their strings are compared by a join.
@@ -100,8 +100,10 @@ def _marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _table(values: DataFrame, bits: int):
-    """A broadcast bit table of ``bits`` bits with the column ``v`` of ``values`` marked."""
+def _table(values: DataFrame):
+    """A broadcast bit table with the column ``v`` of ``values`` marked, of at least 16 bits for each value."""
+    values = materialize(values)
+    bits = min(max(1 << (16 * values.count()).bit_length(), LEAST_BITS), MOST_BITS)
     words = (
         values.select(F.col("v").bitwiseAND(F.lit(bits - 1)).alias("bit"))
         .groupBy(F.expr("bit div 64").alias("word"))
@@ -129,8 +131,6 @@ def repeated_spans(docs: DataFrame, text: str, length: int = MIN_BYTES, group_ru
     Together the rows cover each string of ``length`` bytes that also starts elsewhere.
     """
     known = docs.select(*_text_key(text), F.col(text).alias("content")).where(F.octet_length("content") >= length)
-    size = known.agg(F.sum(F.octet_length("content")).alias("n")).first()["n"] or 0
-    bits = min(max(1 << size.bit_length(), LEAST_BITS), MOST_BITS)
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, str]]:
         """At most two copies of each text: they show that it is repeated, and more add nothing."""
@@ -151,7 +151,7 @@ def repeated_spans(docs: DataFrame, text: str, length: int = MIN_BYTES, group_ru
         yield _batch("v", [held])
 
     again = known.mapInArrow(anchors, "v long").groupBy("v").count().where("count > 1")
-    repeated = _table(again, bits)
+    repeated = _table(again.select("v"))
 
     def places(t: int, first: np.ndarray) -> np.ndarray:
         return _mix(first.astype(np.uint64) * _MIX + np.uint64(t & 0xFFFFFFFFFFFFFFFF))
@@ -183,8 +183,9 @@ def repeated_spans(docs: DataFrame, text: str, length: int = MIN_BYTES, group_ru
     # Of runs with equal text one is compared with those that differ.
     differ = same.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("times").alias("least")).where("texts > 1 and least = 1")
     compared = materialize(same.join(differ, "anchor").select("anchor", F.col("place").alias("v"), "texts"))
-    chosen = _table(compared, bits)
-    holders = _table(found.join(compared.select(F.col("v").alias("place")), "place", "left_semi").select(F.col("t").alias("v")), bits)
+    chosen = _table(compared.select("v"))
+    held_in = found.join(compared.select(F.col("v").alias("place")), "place", "left_semi").select(F.col("t").alias("v"))
+    holders = _table(held_in.distinct())
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []

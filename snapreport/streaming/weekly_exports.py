@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapreport.functions.stamps import export_file_name_for
+from snapreport.functions.stamps import export_file_name_for, export_time
 from snapreport.jobs.exports import write_weeks
 from snapreport.plans.report import weekly_history
 from snapreport.schema import DETAIL_SCHEMA
@@ -48,14 +48,14 @@ def run_export_each_new_week(
 ):
     """Start (or resume) the stream that exports each week, in week order, whenever its rows change.
 
-    ``run_time(week)`` names a week's file; by default the time of its first export, a second
-    apart for weeks of one batch. A week without report rows gets no file. Each export is logged
+    ``run_time(week)`` names a week's file; by default the time of its first export, and at
+    least a second after every other name. A name that already belongs to another week is refused. A week without report rows gets no file. Each export is logged
     under ``<state_dir>/exports``.
     """
     detail_dir, log_dir = f"{state_dir.rstrip('/')}/detail", f"{state_dir.rstrip('/')}/exports"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(F.col("weekenddate").isNotNull()).repartition("weekenddate")
+        arrived = batch.where(F.col("weekenddate").isNotNull()).hint("rebalance", "weekenddate")
         version = write_version(arrived.select(*DETAIL_SCHEMA.fieldNames()), detail_dir, batch_id, "weekenddate")
         versions = {n: path for n, path in committed_versions(spark, detail_dir).items() if n < batch_id}
         schema = T.StructType([*DETAIL_SCHEMA.fields, T.StructField("batch", T.StringType())])
@@ -67,11 +67,7 @@ def run_export_each_new_week(
         history = materialize(weekly_history(stored.where(F.col("weekenddate").isin(weeks)), master))
         lines = {r["weekenddate"]: r["count"] for r in history.groupBy("weekenddate").count().collect()}
         known = {r["weekenddate"]: r["file_name"] for r in read_export_log(spark, state_dir).collect()}
-        now = dt.datetime.now()
-        names = {
-            week: known.get(week) or export_file_name_for(run_time(week) if run_time else now + dt.timedelta(seconds=i))
-            for i, week in enumerate(w for w in weeks if w in lines)
-        }
+        names = name_weeks([w for w in weeks if w in lines], known, dt.datetime.now(), run_time)
         files = write_weeks(spark, history, out_folder, names.__getitem__)
         deliver_and_keep(
             spark, [(f, upload_url) for f in files.values()], f"{out_folder.rstrip('/')}/_manifests/batches", transport
@@ -88,6 +84,30 @@ def run_export_each_new_week(
     return start_stream(spark, writer, state_partitions)
 
 
+def name_weeks(
+    weeks: list[dt.date],
+    known: dict[dt.date, str | None],
+    now: dt.datetime,
+    run_time: Callable[[dt.date], dt.datetime] | None = None,
+) -> dict[dt.date, str]:
+    """The file name of each week: the one it already has, or a new one that no other week has.
+
+    New names follow each other by a second, from ``now`` or after the latest name given so far.
+    """
+    taken = {name: week for week, name in known.items() if name}
+    start = max([now, *(export_time(name) + dt.timedelta(seconds=1) for name in taken)])
+    names = {}
+    for week in weeks:
+        name = known.get(week)
+        if not name:
+            name = export_file_name_for(run_time(week) if run_time else start)
+            start += dt.timedelta(seconds=1)
+        if taken.setdefault(name, week) != week:
+            raise ValueError(f"{name} already holds the week {taken[name]}, so {week} needs another run time")
+        names[week] = name
+    return names
+
+
 def read_export_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every export made by :func:`run_export_each_new_week`: one row per batch and week."""
     versions = committed_versions(spark, f"{state_dir.rstrip('/')}/exports")

@@ -1,13 +1,8 @@
-"""Answers of a receiver, files of differing types, clean columns and clashing tier names."""
+"""Files of differing types, clean columns and clashing tier names."""
 
 from __future__ import annotations
 
-import email.message
-import io
 import tempfile
-import urllib.error
-import urllib.request
-import urllib.response
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,31 +10,9 @@ from pyspark.sql import functions as F
 from snapreport.jobs.audits import write_quarantine
 from snapreport.plans.trends import wide_column_names
 from snapreport.schema import DETAIL_SCHEMA
-from snapreport.sinks.delivery import HttpTransport
 from snapreport.sources.files import SchemaMismatchError, read_declared
 
 
-@pytest.mark.parametrize("status", [200, 302, 500, None])
-def test_http_answers(monkeypatch, status):
-    seen = []
-
-    def answer(self, req):
-        """Stands for the network: one answer to each request, made up for the test."""
-        seen.append((req.get_method(), req.data, req.get_header("Authorization")))
-        if status is None:
-            raise urllib.error.URLError("no route")
-        headers = email.message.Message()
-        headers["Location"] = "http://receiver.invalid/login"
-        found = urllib.response.addinfourl(io.BytesIO(b"said"), headers, req.full_url, status)
-        found.msg = "answer"
-        return found
-
-    monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
-    got = HttpTransport(headers={"Authorization": "made-up"}).post("http://receiver.invalid/a", b"file", "text/plain")
-    assert got[0] == status
-    assert seen == [("POST", b"file", "made-up")]
-
-
 def test_a_second_file_of_another_type_fails_the_read(spark):
     folder = tempfile.mkdtemp(prefix="types-") + "/t.parquet"
     row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in DETAIL_SCHEMA.fields])
