@@ -9,8 +9,9 @@ neighbour.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 
 import pandas as pd
@@ -48,10 +49,13 @@ EDGE_NAMES = re.compile(
 )
 COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[\s_-])", re.I)
 
+#: Names that only say what an element has, or in what state that is.
+STATE_NAMES = re.compile(r"(?:has|no|with|without|is)[_-].*|.*[_-](?:closed|open|opened|enabled|disabled|on|off|count)", re.I)
+
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|object|title|head)\b[^>]*+>"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9]*)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|object|title|head)(?=[\s/>])[^>]*+>"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:_-]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-zA-Z][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
@@ -59,6 +63,7 @@ _MARKUP = re.compile(
 ENDLESS = frozenset("script style".split())
 #: Elements that cannot hold their like: the next opening tag ends them too.
 UNNESTED = frozenset("button select".split())
+_LINK = re.compile(r"<(/?)a(?=[\s/>])", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)", re.I)
 
@@ -68,24 +73,34 @@ class Block:
     text: str
     linked: int  # characters within links
     section: int  # number of the container that sets the block's place
-    place: str  # "main", "edge" or "" where no container tells
+    place: str  # "main", "edge", "out" or "" where no container tells; see _place
 
 
 def _names(attributes: str) -> str:
-    return " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
+    """The names in class, id and role attributes that say what an element is."""
+    if not attributes:
+        return ""
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).split()
+    return " ".join(n for n in names if not STATE_NAMES.fullmatch(n))
 
 
 def _place(name: str, attributes: str, outer: str) -> str:
-    """Where the blocks of a container stand, given where the container itself does."""
+    """Where the blocks of a container stand, given where the container itself does.
+
+    "named" is what a name alone marks as comments. An article within it is "inner": comments are
+    often articles themselves, but if the page has no other, it is the main text after all.
+    """
     names = _names(attributes)
-    if _HIDDEN.search(_NAMED.sub("", attributes)) or outer == "out" or COMMENT_NAMES.search(names):
+    if _HIDDEN.search(_NAMED.sub("", attributes)) or outer == "out":
         return "out"
+    if COMMENT_NAMES.search(names):
+        return "named"
     if name in ("article", "main"):
-        return "main"
-    if name == "header" and outer == "main":
-        return "main"
+        return "inner" if outer in ("named", "inner") else "main"
+    if outer == "named" or name == "header" and outer in ("main", "inner"):
+        return outer
     if name == "form":  # some pages are one large form
-        return "edge" if outer == "main" else outer
+        return "edge" if outer in ("main", "inner") else outer
     if name in ("aside", "nav", "footer"):
         return "out"
     return "edge" if name in EDGES or EDGE_NAMES.search(names) else outer
@@ -95,6 +110,7 @@ def blocks(html: str) -> list[Block]:
     """The blocks of a page that hold text, in page order, with character references decoded."""
     found: list[Block] = []
     open_containers: list[tuple[str, str, int]] = []
+    open_names: Counter[str] = Counter()
     place, section, sections = "", 0, 0
     parts: list[str] = []
     linked, in_link = 0, False
@@ -124,7 +140,7 @@ def blocks(html: str) -> list[Block]:
             raw = raw.lower()
             if raw in never_closed or raw == "svg" and m[0].endswith("/>"):
                 continue
-            ended = re.compile(rf"<(?:/{raw}\s*>|{raw}\b)" if raw in UNNESTED else rf"</{raw}\s*>", re.I).search(html, at)
+            ended = re.compile(rf"<(?:/{raw}\s*>|{raw}(?=[\s/>]))" if raw in UNNESTED else rf"</{raw}\s*>", re.I).search(html, at)
             if ended and ended[0][1] == "/":
                 at = ended.end()
             elif raw in ENDLESS:
@@ -134,24 +150,27 @@ def blocks(html: str) -> list[Block]:
             continue
         name = (m["name"] or "").lower()
         if name == "a":
-            in_link = not m["end"]
+            # A link may hold whole blocks, but only if something closes it before the next one.
+            after = None if m["end"] else _LINK.search(html, at)
+            in_link = bool(after and after[1])
         elif name == "br":
             parts.append(" ")
         elif name in BLOCKS:
             close()
-            in_link = False
             if name not in CONTAINERS:
                 continue
             if not m["end"]:
                 open_containers.append((name, place, section))
+                open_names[name] += 1
                 inner = _place(name, m["attributes"], place)
                 if inner != place or name in ("article", "main"):
                     sections += 1
                     section = sections
                 place = inner
-            elif any(x[0] == name for x in open_containers):
+            elif open_names[name]:
                 while True:
                     last, place, section = open_containers.pop()
+                    open_names[last] -= 1
                     if last == name:
                         break
     add(html[at:])
@@ -161,7 +180,7 @@ def blocks(html: str) -> list[Block]:
 
 def _decide(block: Block) -> bool | None:
     """First pass: whether a block is main text, or None if that is open."""
-    if block.place in ("edge", "out"):
+    if block.place in ("edge", "out", "named", "inner"):
         return False
     n = len(block.text)
     if block.linked > LINK_DENSITY * n:
@@ -182,6 +201,8 @@ def main_blocks(found: list[Block]) -> list[Block]:
     is main text, and elsewhere the nearest decided block of the page counts; a page without
     any decided block is main text as a whole. If a page has an article, the rest is left out.
     """
+    if not any(b.place == "main" for b in found):
+        found = [replace(b, place="main") if b.place == "inner" else b for b in found]
     article = any(b.place == "main" for b in found)
     labels = [False if article and b.place != "main" else _decide(b) for b in found]
 

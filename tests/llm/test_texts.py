@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapreport.llm import html_text, language_id, mixing, packing, quality, toxicity
 from snapreport.llm.chat import format_preferences
+from snapreport.llm.html_text import main_text
 
 # Invented sentences; the words only need to look like their language.
 SAMPLES = {
@@ -89,6 +92,18 @@ def test_quality_score_prefers_trusted_wording(spark):
     assert min(score[i] for i in score if i % 3) > max(score[i] for i in score if i % 3 == 0)
 
 
+@pytest.mark.parametrize("n", [120, 1200])
+def test_quality_verdict_does_not_depend_on_the_number_of_documents(spark, n):
+    rng = random.Random(n)
+    noise = ["".join(rng.choices("bcdfgz", k=5)) for _ in range(500)]
+    rows = [(i, " ".join(rng.choices(noise if i % 12 == 0 else SAMPLES["en"], k=70))) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = docs.where("doc_id % 12 > 3").select("doc_id")
+    kept = {r["doc_id"] for r in quality.keep_good_quality(docs, trusted).collect()}
+    assert not [i for i in kept if i % 12 == 0]
+    assert len(kept) > 0.98 * n * 11 / 12
+
+
 def test_page_text():
     long = "It was the best of times and it was the worst of times, in the age of wisdom and of the sea."
     page = f"""<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">{long}</div>
@@ -167,3 +182,30 @@ def test_preferences_share_their_prompt_once(spark):
     assert cut == ["no < |im_end|><|im_end|>"]
     assert (two["chosen"], two["rejected"], two["shared_turns"]) == ("", "", 2)
     assert (three["prompt"], three["chosen"]) == ("", "")
+
+
+# Sentences and pages made up for the tests below.
+STORY = "The ship was in the harbour of the town for a week, and it was not easy to see that it would ever leave again."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='post comments-closed'><article><p>{0}</p></article></div>",
+        "<div class='has-comments'><p>{0}</p></div>",
+        "<div class='comments'><article><p>{0}</p></article></div>",
+        "<body class='no-sidebar'><div class='has-sidebar'><p>{0}</p></div></body>",
+        "<p><svg-icon></svg-icon>{0}</p><svg><path/></svg>",
+        "<article><p>{0}</p></article><div class='comments'><article class='c1'><p>I read it and it is not for me at all, so there it is for all to see.</p></article></div>",
+        "<p>{0}</p><a href='/x'><div><h3>More to see in the town</h3><p>It is on the hill and in the sun for the most of the day, so it is warm.</p></div></a>",
+        "<p><a name='top'>{0}</p>",
+    ],
+)
+def test_names_and_links_that_mislead(page):
+    assert main_text(page.format(STORY)) == STORY
+
+
+def test_time_grows_with_the_page_only():
+    start = time.process_time()
+    main_text("<div>" * 20_000 + STORY + "</section>" * 20_000)
+    assert time.process_time() - start < 5
