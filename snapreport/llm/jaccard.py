@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapreport.llm.marks import is_marked, mark_table
 from snapreport.llm.shingles import shingles
 from snapreport.operators.components import component_roots
 from snapreport.session import materialize
@@ -185,16 +186,18 @@ class _Comparison:
     def _with_contents(self, pairs: DataFrame, of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """``pairs`` with ``of`` the hashes of each side, as arrays ``left`` and ``right``."""
         words = self.shingle_words
+        sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        # The texts stay where they are: a bit table tells the tasks whose they are to hash.
+        wanted = mark_table(sets.join(self.stand_ins, "set").select(F.xxhash64("doc").alias("v")))
 
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [shingles(t.as_py(), words) for t in batch.column(0)]
+                chosen = np.flatnonzero(is_marked(wanted.value, batch.column(0).to_numpy().view(np.uint64)))
+                found = [shingles(batch.column(1)[i].as_py(), words) for i in chosen.tolist()]
                 names = pa.array([_name(h) for h in found], pa.binary())
                 yield pa.RecordBatch.from_arrays([names, pa.array([of(h) for h in found], pa.list_(pa.int64()))], ["set", "held"])
 
-        sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        chosen = sets.join(self.stand_ins, "set").select("doc")
-        texts = self.docs.join(chosen, F.col("id").eqNullSafe(F.col("doc")), "left_semi").select("text")
+        texts = self.docs.select(F.xxhash64("id"), "text")
         contents = materialize(texts.mapInArrow(hashed, "set binary, held array<long>"))
         for side, into in (("a", "left"), ("b", "right")):
             pairs = pairs.join(contents.select(F.col("set").alias(side), F.col("held").alias(into)), side)

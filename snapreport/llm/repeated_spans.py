@@ -25,11 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapreport.llm.marks import is_marked, mark_table
 from snapreport.session import materialize
 
 MIN_BYTES = 200
-#: Bounds for the bits of a table of marks.
-LEAST_BITS, MOST_BITS = 1 << 16, 1 << 30
 #: Places worked through at once; memory grows with it, not with the text.
 SLICE_BYTES = 1 << 20
 #: Runs of one anchor compared in memory; beyond, their strings are compared by a join.
@@ -95,26 +94,6 @@ def _slices(text: str, length: int) -> Iterator[tuple[int, np.ndarray]]:
         yield i, data[i : i + SLICE_BYTES + length - 1]
 
 
-def _marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    bit = values & np.uint64(len(table) * 64 - 1)
-    return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _table(values: DataFrame):
-    """A broadcast bit table with the column ``v`` of ``values`` marked, of at least 16 bits for each value."""
-    values = materialize(values)
-    bits = min(max(1 << (16 * values.count()).bit_length(), LEAST_BITS), MOST_BITS)
-    words = (
-        values.select(F.col("v").bitwiseAND(F.lit(bits - 1)).alias("bit"))
-        .groupBy(F.expr("bit div 64").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask"))
-        .toPandas()
-    )
-    table = np.zeros(bits // 64, np.uint64)
-    table[words["word"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64).view(np.uint64)
-    return values.sparkSession.sparkContext.broadcast(table)
-
-
 def _text_key(text: str) -> list[Column]:
     """Two hashes that identify a text."""
     return [F.xxhash64(text).alias("t"), F.xxhash64(F.lit("text"), text).alias("u")]
@@ -151,7 +130,7 @@ def repeated_spans(docs: DataFrame, text: str, length: int = MIN_BYTES, group_ru
         yield _batch("v", [held])
 
     again = known.mapInArrow(anchors, "v long").groupBy("v").count().where("count > 1")
-    repeated = _table(again.select("v"))
+    repeated = mark_table(again.select("v"))
 
     def places(t: int, first: np.ndarray) -> np.ndarray:
         return _mix(first.astype(np.uint64) * _MIX + np.uint64(t & 0xFFFFFFFFFFFFFFFF))
@@ -163,7 +142,7 @@ def repeated_spans(docs: DataFrame, text: str, length: int = MIN_BYTES, group_ru
         for t, u, content in texts_of(batches):
             for at, data in _slices(content, length):
                 first, n, anchor, same, _ = runs(data, length)
-                on = _marked(repeated.value, anchor)
+                on = is_marked(repeated.value, anchor)
                 if on.any():
                     first = first[on] + at
                     keys = (np.full(len(first), k, np.int64) for k in (t, u))
@@ -183,9 +162,9 @@ def repeated_spans(docs: DataFrame, text: str, length: int = MIN_BYTES, group_ru
     # Of runs with equal text one is compared with those that differ.
     differ = same.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("times").alias("least")).where("texts > 1 and least = 1")
     compared = materialize(same.join(differ, "anchor").select("anchor", F.col("place").alias("v"), "texts"))
-    chosen = _table(compared.select("v"))
+    chosen = mark_table(compared.select("v"))
     held_in = found.join(compared.select(F.col("v").alias("place")), "place", "left_semi").select(F.col("t").alias("v"))
-    holders = _table(held_in.distinct())
+    holders = mark_table(held_in.distinct())
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -196,11 +175,11 @@ def repeated_spans(docs: DataFrame, text: str, length: int = MIN_BYTES, group_ru
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "t", "u", "first", "hashes"])
 
         for t, u, content in texts_of(batches):
-            if not _marked(holders.value, np.array([t], np.int64).view(np.uint64))[0]:
+            if not is_marked(holders.value, np.array([t], np.int64).view(np.uint64))[0]:
                 continue
             for at, data in _slices(content, length):
                 first, n, anchor, _, whole = runs(data, length)
-                for i in np.flatnonzero(_marked(chosen.value, places(t, first + at))):
+                for i in np.flatnonzero(is_marked(chosen.value, places(t, first + at))):
                     held.append((int(anchor[i].view(np.int64)), t, u, int(first[i]) + at, whole[first[i] : first[i] + n[i]].view(np.int64)))
             if len(held) >= 5000:
                 yield written()
