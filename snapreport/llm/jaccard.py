@@ -295,17 +295,24 @@ def set_links(docs: DataFrame, marked: DataFrame, doc_id: str, text: str, shingl
     for side in ("a", "b"):
         doubtful = doubtful.join(roots.select(F.col("a").alias(side), F.col("b").alias(f"{side}_root")), side, "left")
     apart = F.coalesce("a_root", "a") != F.coalesce("b_root", "b")
-    doubtful = doubtful.where(apart).select(F.col("a").alias("left_family"), F.col("b").alias("right_family"), F.col("distance").alias("between"))
+    # The entries of the smaller family look for partners in the lists of the larger one.
+    sizes = materialize(entries.groupBy("family").agg(F.count("*").alias("size"), F.max("off").alias("width")))
+    doubtful = doubtful.where(apart).select("a", "b", "distance")
+    for side in ("a", "b"):
+        doubtful = doubtful.join(sizes.select(F.col("family").alias(side), F.struct("size", F.col("family").alias("name"), "width").alias(f"{side}_size")), side)
+    small, large = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    doubtful = materialize(doubtful.select(small["name"].alias("left_family"), large["name"].alias("right_family"), large["width"].alias("width"), "distance"))
 
     def side_of(name: str) -> DataFrame:
         return entries.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("family", "set", "n", "most", "off")])
 
+    left, right = side_of("left"), side_of("right")
+    near_enough: Column = F.col("left_off") + F.col("width") + reach >= F.col("distance")
+    asking = materialize(left.join(doubtful, "left_family").where(near_enough))
     met: Column = (F.col("left_n") <= F.col("right_most")) & (F.col("right_n") <= F.col("left_most"))
     members = (
-        side_of("left")
-        .join(doubtful, "left_family")
-        .join(side_of("right"), ["key", "right_family"])
-        .where(met & (F.col("left_off") + F.col("right_off") + reach >= F.col("between")))
+        asking.join(right, ["key", "right_family"])
+        .where(met & (F.col("left_off") + F.col("right_off") + reach >= F.col("distance")))
         .select(F.col("left_set").alias("a"), F.col("right_set").alias("b"))
         .distinct()
     )

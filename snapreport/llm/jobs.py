@@ -101,11 +101,11 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rounded = F.transform("embedding", lambda c: F.floor(c.cast("double") * STEPS) + SHIFT)
     rows = vectors.select("vec_id", rounded.alias("x"))
     fit = whitening.fit_whitening(rows, "x")
-    found = materialize(whitening.whiten(rows, fit, "x"))
     n, sums, explained = (fit.n, fit.sums.tolist(), fit.explained.tolist()) if fit else (0, [], [])
     apart = F.zip_with("x", F.lit(sums).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n).cast("long"), x), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-    return found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    found = materialize(whitening.whiten(rows, fit, "x").select("vec_id", deviation.alias("deviation"), "whitened"))
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(n).cast("long").alias("n"),
