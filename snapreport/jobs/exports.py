@@ -26,7 +26,15 @@ from snapreport.plans import report as report_plans
 from snapreport.plans.restated import changes_between_runs
 from snapreport.schema import EXPORT_FIELD_NAMES, EXPORT_HEADERS, REPORT_COLUMNS, REPORT_KEYS
 from snapreport.session import fresh_dir, materialize
-from snapreport.sinks.csv_export import LINE_END, csv_line, export_lines, read_export_files, write_single_csv
+from snapreport.sinks.csv_export import (
+    LINE_END,
+    csv_line,
+    export_lines,
+    read_export_files,
+    render_lines,
+    write_rendered,
+    write_single_csv,
+)
 from snapreport.sinks.delivery import MANIFEST_SCHEMA, deliver_and_keep
 from snapreport.sinks.storage import Storage
 from snapreport.sinks.weekly_store import read_by_week, rows_per_week, store_by_week
@@ -350,13 +358,13 @@ def export_scheduled_runs(
     n = report.count()
     written: dict[str, str] = {}
     if n > 0:
-        lines = materialize(export_lines(report, total_as_text_order()))
+        rendered = render_lines(export_lines(report, total_as_text_order()))
         targets = {r["file_path"]: r["file_name"] for r in schedule}
 
         def write(path: str) -> tuple[str, str]:
             folder = path.rsplit("/", 1)[0]
             given = folder.startswith("/") or re.match(r"[a-zA-Z][\w+.-]*:", folder)
-            return path, write_single_csv(spark, lines, folder if given else f"{out_root}/{folder}", targets[path])
+            return path, write_rendered(spark, rendered, folder if given else f"{out_root}/{folder}", targets[path])
 
         # Each distinct file is its own Spark job; a few are submitted at a time.
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(targets)))) as pool:
@@ -389,7 +397,7 @@ def export_changes_between_runs(
     def write(run) -> tuple[str, str]:
         folder, name = run["file_path"].rsplit("/", 1)
         given = folder.startswith("/") or re.match(r"[a-zA-Z][\w+.-]*:", folder)
-        rows = changes.where(F.col("run_id") == run["run_id"]).repartition(1).sortWithinPartitions("change", *REPORT_KEYS)
+        rows = changes.where(F.col("run_id") == run["run_id"]).orderBy("change", *REPORT_KEYS)
         lines = rows.select(*[as_text(c).alias(h) for c, h in headers])
         # Runs of one second share a stamp, so the run's id is part of the name.
         name = f"{name.removesuffix('.csv')}-changes-{run['run_id']}.csv"

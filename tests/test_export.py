@@ -277,3 +277,25 @@ def test_scheduled_run_uses_an_absolute_folder_as_given(spark):
         .write.parquet(os.path.join(tables, "export_runs.parquet"))
     exports.export_scheduled_runs(spark, tables, root, transport=FolderTransport(new_dir("inbox")))
     assert visible(given) == [EXPORT_NAME] and visible(root) == []
+
+
+def test_one_file_from_many_sorted_pieces(spark):
+    """Every task sorts and renders a piece; the single writer only joins them in order."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = spark.range(5000).selectExpr(
+        "concat('Name \"', id % 7, '\"') AS applicationname", "string(id) AS masterappidshort", "'t' AS apptoken",
+        "(id * 7919) % 5003 AS total", "0L AS qbosub", "0L AS qbofree", "0L AS qbotrial",
+    )
+    out = new_dir("pieces")
+    spark.conf.set(key, "false")
+    try:
+        rendered = exports.render_lines(exports.export_lines(rows, exports.total_as_text_order()))
+        exports.write_rendered(spark, rendered, out, EXPORT_NAME)
+    finally:
+        spark.conf.unset(key)
+    pieces = rendered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(pieces) > 1 and max(p["count"] for p in pieces) < 2500
+    expected = sorted((str(i * 7919 % 5003), f"Name \"{i % 7}\"", str(i)) for i in range(5000))
+    lines = ['"' + name.replace('"', '""') + f'",{short},t,{total},0,0,0' for total, name, short in expected]
+    header = EXPORT_BYTES.split(b"\r\n")[0].decode()
+    assert open(os.path.join(out, EXPORT_NAME), "rb").read().decode() == "\r\n".join([header, *lines, ""])
