@@ -3,8 +3,9 @@
 Words and pairs of adjacent words are hashed into buckets, as many as suit the number of different
 ones. Two multinomials over these buckets are compared: one of trusted documents, one of the whole
 corpus. A document's score is the mean log ratio of its n-grams, so long and short texts compare
-alike. The threshold comes from the scores of trusted documents left out of the counts, so it
-moves with the scale of the scores, and every document is held against the same one.
+alike. The threshold comes from the scores of all trusted documents, so it moves with the scale of
+the scores, and every document is held against the same one. To set it, trusted documents are dealt
+into parts, and each is scored by what the other parts tell, as its own words would flatter it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from snapreport.llm.text import (
     WHITE_SPACE,
     adjacent,
     bind,
-    smallest_by_hash,
     text_or_empty,
     without_white_space,
     words,
@@ -28,9 +28,10 @@ from snapreport.session import materialize
 
 #: Bounds for the number of buckets; between them there is one for about 16 different n-grams.
 LEAST_BUCKETS, MOST_BUCKETS, BUCKET_SHARE = 1 << 10, 1 << 17, 16
-#: At most so many trusted documents describe the target; every HELD_OUT-th of them sets the threshold instead.
-TRUSTED_ROWS = 10_000
-HELD_OUT = 4
+#: Number of parts of the trusted documents; each is scored by the counts of the others.
+TRUSTED_PARTS = 4
+#: Up to so many trusted ids are sent to every task; beyond, texts are shuffled to meet them.
+BROADCAST_IDS = 500_000
 #: The threshold lies so many times the distance from the median to the lowest tenth below the median.
 SPREAD = 3.5
 #: Ratios are kept as whole numbers of this part, so that their table stays small beside each text.
@@ -40,6 +41,7 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 #: Up to so many different repeated windows are looked up directly; beyond, windows are sorted.
 _FEW = 16
+_PART_COUNTS = [f"t{i}" for i in range(TRUSTED_PARTS)]
 
 
 def _hashes(w: Column) -> Column:
@@ -60,18 +62,33 @@ class Wording:
     threshold: float
 
 
-def _bucket_counts(docs: DataFrame, chosen: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(bucket, seen, trusted)``: n-grams of all documents, and of those in ``chosen``."""
+def _bucket_counts(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``(bucket, seen, t0, t1, ...)``: n-grams of all documents, and of each part of the trusted ones."""
     return (
         docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("content"))
-        .join(F.broadcast(chosen), F.col("id") == F.col("trusted_id"), "left")
+        .join(trusted, F.col("id") == F.col("trusted_id"), "left")
         .select(
-            F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
+            "part",
             F.explode(bind(_hashes(words(F.col("content"))), lambda h: F.concat(h, _pairs(h)))).alias("n_gram"),
         )
-        .select("trusted", F.pmod("n_gram", F.lit(MOST_BUCKETS)).cast("int").alias("bucket"))
+        .select("part", F.pmod("n_gram", F.lit(MOST_BUCKETS)).cast("int").alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("seen"), F.sum("trusted").alias("trusted"))
+        .agg(F.count("*").alias("seen"), *[F.count_if(F.col("part") == i).alias(c) for i, c in enumerate(_PART_COUNTS)])
+    )
+
+
+def _log_ratios(trusted: Column, all_trusted: Column, buckets: int) -> Column:
+    """The ratio of each bucket of the array ``t``, given its ``trusted`` n-grams and their sum."""
+    # The target starts with one n-gram for each bucket, dealt out as in the corpus: what it can't tell, it takes over.
+    extra = F.lit(float(buckets)) / F.col("all_seen")
+    share = (all_trusted + 1) / F.col("all_seen")
+    return bind(
+        F.struct(extra.alias("extra"), share.alias("share"), trusted.alias("trusted")),
+        lambda s: F.zip_with(
+            "seen",
+            s["trusted"],
+            lambda seen, n: F.round(PARTS * (F.log(n / (seen + 1) + s["extra"]) - F.log(s["share"] + s["extra"]))).cast("short"),
+        ),
     )
 
 
@@ -82,48 +99,41 @@ def suitable_buckets(used: int) -> int:
     return min(max(1 << round(math.log2(max(different / BUCKET_SHARE, 1))), LEAST_BUCKETS), MOST_BUCKETS)
 
 
-def fit_wording(
-    docs: DataFrame,
-    trusted_ids: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    trusted_rows: int = TRUSTED_ROWS,
-) -> Wording:
+def fit_wording(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Wording:
     """Ratios and threshold for ``docs``.
 
-    The corpus counts cover every document. ``trusted_ids`` has the column ``doc_id``; at most
-    ``trusted_rows`` of its rows are used. Counts are smoothed, so an unseen bucket, an empty
+    The counts cover every document, and every document whose id is in the column ``doc_id`` of
+    ``trusted_ids`` is a trusted one. Counts are smoothed, so an unseen bucket, an empty
     corpus or an empty target give finite ratios. Without trusted documents nothing is rejected for its wording.
     """
-    trusted = smallest_by_hash(trusted_ids.select(F.col(doc_id).alias("trusted_id")).distinct(), "trusted_id", trusted_rows)
-    trusted = materialize(trusted)
-    held_out = F.pmod(F.xxhash64(F.lit("held out"), "trusted_id"), F.lit(HELD_OUT)) == 0
-    counts = materialize(_bucket_counts(docs, trusted.where(~held_out), doc_id, text))
+    part = F.pmod(F.xxhash64(F.lit("part"), "trusted_id"), F.lit(TRUSTED_PARTS)).cast("int")
+    trusted = materialize(trusted_ids.select(F.col(doc_id).alias("trusted_id")).distinct().withColumn("part", part))
+    if trusted.count() <= BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
+    counts = materialize(_bucket_counts(docs, trusted, doc_id, text))
     buckets = suitable_buckets(counts.count())
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"), *[F.lit(0).cast("long").alias(c) for c in ("seen", "trusted")])
+    names = ["seen", *_PART_COUNTS]
+    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"), *[F.lit(0).cast("long").alias(c) for c in names])
     folded = counts.withColumn("bucket", F.col("bucket") % buckets).unionByName(every)
-    rows = folded.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("trusted").alias("trusted"))
+    rows = folded.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in names])
     table = rows.agg(
-        F.sort_array(F.collect_list(F.struct("bucket", "seen", "trusted"))).alias("t"),
+        F.sort_array(F.collect_list(F.struct("bucket", *names))).alias("t"),
         (F.sum("seen") + 1).alias("all_seen"),
-        (F.sum("trusted") + 1).alias("all_trusted"),
-    )
-    # The target starts with one n-gram for each bucket, dealt out as in the corpus: what it can't tell, it takes over.
-    extra = F.lit(float(buckets)) / F.col("all_seen")
-    share = F.col("all_trusted") / F.col("all_seen")
-    ratios = table.select(
-        bind(
-            F.struct(extra.alias("extra"), share.alias("share")),
-            lambda s: F.transform(
-                "t",
-                lambda x: F.round(PARTS * (F.log(x["trusted"] / (x["seen"] + 1) + s["extra"]) - F.log(s["share"] + s["extra"]))).cast("short"),
-            ),
-        ).alias("ratios")
-    )
-    ratios = materialize(ratios)
-    known = docs.join(F.broadcast(trusted.where(held_out)), F.col(doc_id) == F.col("trusted_id"), "left_semi")
-    scored = known.select(text_or_empty(text).alias("content"), ratios.scalar().alias("ratios"))
-    passed = bind(_wording(F.col("content"), F.col("ratios"), buckets), lambda w: F.when(~_base_failed(w), w["score"]))
+        *[F.sum(c).alias(f"all_{c}") for c in _PART_COUNTS],
+    ).select("*", *[F.col(f"t.{c}").alias(c) for c in names])
+    whole = F.transform("t", lambda x: sum((x[c] for c in _PART_COUNTS[1:]), x[_PART_COUNTS[0]]))
+    all_trusted = sum((F.col(f"all_{c}") for c in _PART_COUNTS[1:]), F.col(f"all_{_PART_COUNTS[0]}"))
+    table = materialize(table.select("*", whole.alias("whole"), all_trusted.alias("all_trusted")))
+    ratios = materialize(table.select(_log_ratios(F.col("whole"), F.col("all_trusted"), buckets).alias("ratios")))
+    others = [
+        _log_ratios(F.zip_with("whole", c, lambda n, own: n - own), F.col("all_trusted") - F.col(f"all_{c}"), buckets)
+        for c in _PART_COUNTS
+    ]
+    by_others = materialize(table.select(F.array(*others).alias("ratios")))
+    known = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("content")).join(trusted, F.col("id") == F.col("trusted_id"))
+    scored = known.select("content", "part", by_others.scalar().alias("by_others"))
+    wording = bind(F.get("by_others", F.col("part")), lambda own: _wording(F.col("content"), own, buckets))
+    passed = bind(wording, lambda w: F.when(~_base_failed(w), w["score"]))
     low, middle = scored.select(passed.alias("score")).agg(F.percentile("score", F.array(F.lit(0.1), F.lit(0.5))).alias("p")).first()["p"] or (-math.inf, 0.0)
     return Wording(ratios, buckets, middle - SPREAD * (middle - low))
 

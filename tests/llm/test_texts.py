@@ -92,6 +92,15 @@ def test_quality_score_prefers_trusted_wording(spark):
     assert min(score[i] for i in score if i % 3) > max(score[i] for i in score if i % 3 == 0)
 
 
+def test_quality_counts_the_words_of_every_trusted_document(spark):
+    # Each text has a word of its own, made up for the test.
+    rows = [(i, " ".join(f"{w} own{i}" for w in SAMPLES["en"] * 3)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = quality.quality_measures(docs, docs.where("doc_id % 2 = 0").select("doc_id")).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert min(score[i] for i in score if i % 2 == 0) > max(score[i] for i in score if i % 2)
+
+
 @pytest.mark.parametrize("n", [120, 1200])
 def test_quality_verdict_does_not_depend_on_the_number_of_documents(spark, n):
     rng = random.Random(n)
