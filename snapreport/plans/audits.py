@@ -15,6 +15,9 @@ from snapreport.operators.join import without_match
 from snapreport.operators.snapshot import latest_week, report_rows
 from snapreport.schema import REPORT_TIERS
 
+#: About so many rows are grouped by all their columns in one task, which takes it some hundred MB.
+ROWS_A_TASK = 250_000
+
 
 def master_keys(master: DataFrame) -> DataFrame:
     """Distinct non-NULL application ids of the master table."""
@@ -116,13 +119,19 @@ def app_name_history(detail: DataFrame) -> DataFrame:
     )
 
 
+def row_copies(detail: DataFrame, copies: str) -> DataFrame:
+    """Each different row once (NULL matching NULL), with its number of ``copies``.
+
+    Few rows are equal, so to group them where they are read would hold nearly all rows of a task in memory
+    and spare the shuffle nothing. They are dealt out first, to as many tasks as they need.
+    """
+    dealt = detail.repartition(detail.count() // ROWS_A_TASK + 1, *detail.columns)
+    return dealt.groupBy(*detail.columns).agg(F.count(F.lit(1)).alias(copies))
+
+
 def duplicate_detail_rows(detail: DataFrame) -> DataFrame:
     """Sets of detail rows equal in every column (NULL matching NULL), with their size."""
-    return (
-        detail.groupBy(*detail.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return row_copies(detail, "copies").where(F.col("copies") >= 2)
 
 
 def late_flag(load_ts: str = "load_ts", week: str = "weekenddate"):
@@ -151,8 +160,7 @@ def detail_quality_summary(detail: DataFrame, master: DataFrame) -> DataFrame:
     }
     copies = F.col("_copies")
     per_id = (
-        detail.groupBy(*detail.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
+        row_copies(detail, "_copies")
         .groupBy("masterappid")
         .agg(
             F.sum(copies).alias("_n"),

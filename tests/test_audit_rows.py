@@ -80,6 +80,14 @@ def test_over_detail(tables, plan):
     assert_same_rows(spark_rows(plan(tables[0])), OVER_DETAIL[plan])
 
 
+def test_rows_to_group_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(audits, "ROWS_A_TASK", 100, raising=False)
+    rows = [("Ant", "a", 1, "QBO Sub", 1, W, i % 2990, ON_TIME) for i in range(3000)]
+    found = audits.duplicate_detail_rows(spark.createDataFrame(rows, DETAIL_SCHEMA))
+    assert found.rdd.getNumPartitions() == 31
+    assert sorted((r.realmid, r.copies) for r in found.collect()) == [(i, 2) for i in range(10)]
+
+
 def test_duplicate_master_keys(tables):
     assert_same_rows(spark_rows(audits.duplicate_master_keys(tables[1])), [(1, 3, 1, 1), (4, 2, 2, 0), (6, 2, 1, 0)])
 
