@@ -124,4 +124,5 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     hashed = _hashed(docs, doc_id, text, {"mark": row_mark(docs)}, PREFIX_CHARS, FILTER_BITS).where("hash is not null")
     rank = F.struct((-F.col("chars")).alias("order"), "doc")
-    return keep_one(docs, hashed.select(F.col("carried.mark").alias("mark"), F.col("hash").alias("group"), rank.alias("rank")))
+    groups = hashed.select(F.col("carried.mark").alias("mark"), F.col("hash").alias("group"), rank.alias("rank"))
+    return keep_one(docs, groups, at_most=hashed.count())

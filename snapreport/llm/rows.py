@@ -16,19 +16,19 @@ def row_mark(docs: DataFrame) -> Column:
     return F.struct(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(F.lit("row"), nulls, *columns).alias("b"))
 
 
-def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, groups: DataFrame, at_most: int | None = None) -> DataFrame:
     """The rows of ``docs`` without those that ``groups`` makes superfluous.
 
     ``groups`` holds ``(mark, group, rank)`` for each row that may have to go, with its
     :func:`row_mark`. Of each group the row with the smallest rank stays, of equal ranks that
-    with the smallest mark, and of identical rows one.
+    with the smallest mark, and of identical rows one. ``at_most`` is a bound for the rows of ``groups``.
     """
-    marks = materialize(groups.groupBy("group", "rank", "mark").agg(F.count("*").alias("times")))
+    marks = materialize(groups.groupBy("group", "rank", "mark").agg(F.count("*").alias("times")), at_most)
     # Written before the join, so that Spark can split a hot group.
-    best = materialize(marks.groupBy("group").agg(F.min(F.struct("rank", "mark"))["mark"].alias("best")))
+    best = materialize(marks.groupBy("group").agg(F.min(F.struct("rank", "mark"))["mark"].alias("best")), at_most)
     decided = marks.join(best, "group")
     gone = decided.where("mark <> best").select("mark")
-    again = materialize(decided.where("mark = best and times > 1").select("mark"))
+    again = materialize(decided.where("mark = best and times > 1").select("mark"), at_most)
     marked = docs.select(F.struct("*").alias("row"), row_mark(docs).alias("mark"))
     kept = marked.join(gone, "mark", "left_anti")
     if again.isEmpty():

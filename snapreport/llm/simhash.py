@@ -148,11 +148,12 @@ def _probes(prints: DataFrame, masks: list[int], distance: int, limit: int) -> D
     group cannot have more than ``limit`` different fingerprints.
     """
     agreed = F.col("print").bitwiseAND(F.col("mask")).alias("agreed")
+    at_most = prints.count() * len(masks)
     rows = prints.select("print", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask"))
     done = None
     while True:
         large = rows.groupBy("mask", agreed).count().where(F.col("count") > limit).select("mask", "agreed")
-        large = materialize(large)
+        large = materialize(large, at_most)
         if large.isEmpty():
             return rows if done is None else done.unionByName(rows)
         keyed = rows.select("print", "mask", agreed)
@@ -162,6 +163,7 @@ def _probes(prints: DataFrame, masks: list[int], distance: int, limit: int) -> D
         finer = prints.sparkSession.createDataFrame([(m, f) for m in masks for f in _finer(m, distance)], "mask long, finer long")
         rows = keyed.join(large, ["mask", "agreed"]).join(F.broadcast(finer), "mask").select("print", F.col("finer").alias("mask"))
         rows = materialize(rows)
+        at_most = rows.count()
         masks = [f for m in masks for f in _finer(m, distance)]
 
 
@@ -212,9 +214,12 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, limit: in
     )
 
 
-def _rooted(marked: DataFrame, distance: int) -> DataFrame:
-    """``(print, first, root)``: the smallest ``doc`` of each fingerprint and the fingerprint that names its component."""
-    prints = materialize(marked.groupBy("print").agg(F.min("doc").alias("first")))
+def _rooted(marked: DataFrame, distance: int, at_most: int) -> DataFrame:
+    """``(print, first, root)``: the smallest ``doc`` of each fingerprint and the fingerprint that names its component.
+
+    ``at_most`` is the number of rows of ``marked``.
+    """
+    prints = materialize(marked.groupBy("print").agg(F.min("doc").alias("first")), at_most)
     roots = component_roots(fingerprint_links(prints, distance)).select(F.col("a").alias("print"), F.col("b").alias("root"))
     return prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
 
@@ -234,7 +239,7 @@ def near_duplicates(
     an empty result.
     """
     marked = materialize(docs.select(F.col(doc_id).alias("doc"), fingerprint_of(F.col(text), shingle_words).alias("print")))
-    rooted = _rooted(marked, distance)
+    rooted = _rooted(marked, distance, marked.count())
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(components, "root").select("print", "component_id")
     return marked.join(named, "print").select(
@@ -250,8 +255,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     empty table stays empty.
     """
     marked = materialize(docs.select(F.col(doc_id).alias("doc"), row_mark(docs).alias("mark"), fingerprint_of(F.col(text)).alias("print")))
-    rooted = _rooted(marked, MAX_DISTANCE)
+    n = marked.count()
+    rooted = _rooted(marked, MAX_DISTANCE, n)
     sizes = marked.groupBy("print").agg(F.count("*").alias("n")).join(rooted, "print").groupBy("root").agg(F.sum("n").alias("n"))
     # Written before the join, so that Spark can split a hot group of copies.
-    several = materialize(rooted.join(sizes.where("n > 1"), "root").select("print", "root"))
-    return keep_one(docs, marked.join(several, "print").select("mark", F.col("root").alias("group"), F.col("doc").alias("rank")))
+    several = materialize(rooted.join(sizes.where("n > 1"), "root").select("print", "root"), n)
+    return keep_one(docs, marked.join(several, "print").select("mark", F.col("root").alias("group"), F.col("doc").alias("rank")), n)

@@ -28,4 +28,5 @@ def component_roots(links: DataFrame) -> DataFrame:
         up = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = up.groupBy("a").agg(F.min("b").alias("b"))
         down = up.join(lowest.withColumnRenamed("b", "low"), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        now = materialize(lowest.unionByName(down).distinct())
+        # At most one row from ``lowest`` for each link, and two from ``down``.
+        now = materialize(lowest.unionByName(down).distinct(), at_most=3 * state["n"])
