@@ -204,7 +204,8 @@ def prefix_trie(marked: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     while True:
         n = paths.count()
         last = n <= slice_rows
-        parts = 1 if last else len(levels) and -(-n // slice_rows)
+        # Rounded down, so that one part at least fills a slice: a slice of two rows leaves both open.
+        parts = 1 if last else len(levels) and n // slice_rows
         found = materialize(_joined(paths, kind, slice_rows, parts, last))
         levels.append(found.where("mark is not null").drop("key", "words", *_VALUES))
         if last:
